@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 
 from resolog import tables
 from resolog.functions.periods import parse_month
+from resolog.operators import analytics as AN
+from resolog.operators import approx as AP
 from resolog.operators import parse as PA
+from resolog.operators import quality as QL
 from resolog.operators import reports as RP
 from resolog.operators.hosts import split_hosts as _split_hosts
 from resolog.operators.resolutions import build_resolutions as _build, classify_referrer_column
 from resolog.plans.job import read_resolutions_table, run_reports as _run_reports
 from resolog.plans.job import write_resolutions_table, write_single_report
+from resolog.plans import options as OP
 from resolog.plans.tasks import ALL_TIME_REPORTS, TASK_ORDER, directories, spec_for
 from resolog.session import fresh_dir
+from resolog.sinks import export as EX
 from resolog.sinks.reports import read_report, write_report
 from resolog.sources import logs
 from resolog.sources.suffixes import suffix_set as _suffix_set
@@ -267,3 +272,168 @@ def read_written_lines(spark: SparkSession, outputdir: str, names: list[str]) ->
     """``report, line`` for every line of the named report directories."""
     frames = [spark.read.text(f"{outputdir}/{n}").select(F.lit(n).alias("report"), F.col("value").alias("line")) for n in names]
     return functools.reduce(DataFrame.unionByName, frames)
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def suffix_report(spark, data_dir):
+    """Resolutions per public suffix and month."""
+    return AN.suffix_report(resolutions(spark, data_dir))
+
+
+def status_by_doi(spark, data_dir):
+    """Resolutions per DOI and normalised status over the range."""
+    return AN.status_by_doi(resolutions(spark, data_dir))
+
+
+def status_by_domain(spark, data_dir):
+    """Resolutions per referring domain, normalised status and month."""
+    return AN.status_by_domain(resolutions(spark, data_dir))
+
+
+def first_seen_domains(spark, data_dir):
+    """First and last day, active months and total resolutions of each domain."""
+    return AN.first_seen_domains(resolutions(spark, data_dir))
+
+
+def domain_monthly_change(spark, data_dir):
+    """Month-over-month change of each domain's resolutions."""
+    return AN.domain_monthly_change(resolutions(spark, data_dir))
+
+
+def status_share_by_month(spark, data_dir):
+    """Share of each normalised status in each month."""
+    first, last = _range()
+    return AN.status_share_by_month(resolutions(spark, data_dir), first, last)
+
+
+def domain_counts_all_periods(spark, data_dir):
+    """Domain counts at year, month and day grain in one table."""
+    return AN.domain_counts_all_periods(resolutions(spark, data_dir))
+
+
+def distinct_dois_by_month(spark, data_dir):
+    """Exact resolutions and distinct DOIs, domains, full domains and names per month."""
+    return AN.distinct_dois_by_month(resolutions(spark, data_dir))
+
+
+def referrer_classes_by_month(spark, data_dir):
+    """Resolutions per month by referrer class."""
+    return AN.referrer_classes_by_month(resolutions(spark, data_dir))
+
+
+def top_dois(spark, data_dir):
+    """The 100 most resolved DOIs of each month (no threshold)."""
+    return AN.top_items(resolutions(spark, data_dir), "doi", 100, None)
+
+
+def top_domain_names(spark, data_dir):
+    """Top 100 domain names per month above 100 resolutions."""
+    return AN.top_items(resolutions(spark, data_dir), "domain_name", RP.TOP_N, RP.TOP_THRESHOLD)
+
+
+def top_full_domains(spark, data_dir):
+    """Top 100 full domains per month above 100 resolutions."""
+    return AN.top_items(resolutions(spark, data_dir), "full_domain", RP.TOP_N, RP.TOP_THRESHOLD)
+
+
+def top_domains_per_doi(spark, data_dir):
+    """The five domains that referred each DOI most."""
+    return AN.top_per_key(resolutions(spark, data_dir), "doi", "domain", 5)
+
+
+def top_dois_per_domain(spark, data_dir):
+    """The ten DOIs each domain referred most."""
+    return AN.top_per_key(resolutions(spark, data_dir), "domain", "doi", 10)
+
+
+def domain_report_new_york(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domain task per day in zone America/New_York, written to ``domain-day``."""
+    first, last = _range()
+    out = fresh_dir(spark, "reports")
+    paths, _ = write_single_report(
+        spark,
+        tables.log_lines(spark, data_dir),
+        _suffixes(spark, data_dir),
+        "domain",
+        "day",
+        first,
+        last,
+        out,
+        "America/New_York",
+    )
+    return read_report(spark, paths[0], spec_for("domain-day"))
+
+
+# ---------------------------------------------------------------- approximate analyses
+
+
+def approx_distinct_dois_by_month(spark, data_dir):
+    """Distinct DOIs per month estimated from mergeable daily HLL sketches."""
+    return AP.approx_distinct_dois_by_month(resolutions(spark, data_dir))
+
+
+def approx_distinct_dois_by_domain(spark, data_dir):
+    """Distinct DOIs per referring domain from HLL sketches."""
+    return AP.approx_distinct_dois_by_domain(resolutions(spark, data_dir))
+
+
+def approx_top_domains_by_month(spark, data_dir):
+    """Each month's heavy-hitter domains from a frequent-items sketch."""
+    return AP.approx_heavy_hitters(resolutions(spark, data_dir), "domain", "month")
+
+
+def approx_doi_count_quantiles(spark, data_dir):
+    """Median, 90th and 99th percentile of per-DOI monthly counts."""
+    return AP.approx_doi_count_quantiles(resolutions(spark, data_dir))
+
+
+# ---------------------------------------------------------------- line quality and files
+
+
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable access lines with their reason, written to a quarantine table."""
+    path = fresh_dir(spark, "quarantine")
+    QL.rejected_lines(tables.log_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def line_quality_by_file(spark, data_dir):
+    """Usable and dropped lines per listed access file."""
+    return QL.line_quality_by_file(tables.log_lines(spark, data_dir), tables.log_files(spark, data_dir))
+
+
+def spilled_rows_by_file(spark, data_dir):
+    """Usable rows per access file dated before, in or after the file's month."""
+    return QL.spilled_rows_by_file(tables.log_lines(spark, data_dir))
+
+
+def repeated_lines_by_file(spark, data_dir):
+    """Lines written more than once in the same file, with their copies."""
+    return QL.repeated_lines_by_file(tables.log_lines(spark, data_dir))
+
+
+def select_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files a 2013-01 to 2014-12 run reads; fails if a month inside has none."""
+    return logs.select_log_files(tables.log_files(spark, data_dir), parse_month("2013-01"), parse_month("2014-12"))
+
+
+def validate_job_options(spark, data_dir):
+    """Each submitted run setting checked, naming the first bad option."""
+    return OP.validate_job_options(tables.job_options(spark, data_dir))
+
+
+def task_plan(spark, data_dir):
+    """Report directories each valid run setting will write, in order."""
+    return OP.task_plan(tables.job_options(spark, data_dir))
+
+
+def export_sorted_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domain-month report merged into one sorted export: ``position, line``."""
+    first, last = _range()
+    out = fresh_dir(spark, "reports")
+    paths, _ = write_single_report(
+        spark, tables.log_lines(spark, data_dir), _suffixes(spark, data_dir), "domain", "month", first, last, out
+    )
+    return EX.export_sorted(spark.read.text(paths[0]), f"{out}/domain-month-sorted")
