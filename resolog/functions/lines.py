@@ -76,6 +76,12 @@ def line_parts(value: Column) -> Column:
     return F.split(F.regexp_replace(strip_one_trailing_cr(value), LINE_PATTERN, _REPLACEMENT), "\n")
 
 
+def client(parts: Column) -> Column:
+    """Field 1, the client address, without enclosing quotes."""
+    first = parts.getItem(0)
+    return F.when(first.startswith('"'), F.substring(first, F.lit(2), F.length(first) - 2)).otherwise(first)
+
+
 def parts_ok(parts: Column) -> Column:
     return parts.getItem(0) != F.lit("")
 

@@ -26,8 +26,9 @@ def _once(df: DataFrame, expr, name: str) -> DataFrame:
 def annotate_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every input row with the verdicts of the layout and timestamp checks.
 
-    Columns: the input's ``log_file`` and ``value``, ``layout_ok``, the four
-    fields ``time_text, doi, status, referrer`` (empty when the layout fails),
+    Columns: the input's ``log_file`` and ``value``, ``layout_ok``, the client
+    address (field 1) and the four fields ``time_text, doi, status, referrer``
+    (all empty when the layout fails),
     ``utc`` (the instant as a UTC wall clock, null when unreadable),
     ``epoch_ms`` and ``day`` (calendar date in ``zone``).
     """
@@ -37,6 +38,7 @@ def annotate_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
         "log_file",
         "value",
         L.parts_ok(line).alias("layout_ok"),
+        L.client(line).alias("client"),
         L.time_text(line).alias("time_text"),
         L.doi(line).alias("doi"),
         L.status(line).alias("status"),

@@ -64,9 +64,13 @@ def build_resolutions(
     zone: str = "UTC",
     observation: Observation | None = None,
     keep_file: bool = False,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Resolutions of ``lines`` (``log_file, value``) dated in the month range.
 
+    ``extra`` carries further line columns to the output, e.g. ``client`` or
+    ``epoch_ms``.
+
     ``lines`` should already be limited to the files of the padded month window
     (see :func:`resolog.sources.logs.window_lines`). With ``observation`` the
     first action also records how many lines were read and dropped, by reason.
@@ -84,6 +88,7 @@ def build_resolutions(
             F.count_if(ok & readable & ~in_range).alias("out_of_range"),
         )
     kept = ann.filter(F.col("layout_ok") & in_range)
-    cols = (["log_file"] if keep_file else []) + [F.col("day").alias("date"), "doi", "status", "referrer"]
+    front = (["log_file"] if keep_file else []) + list(extra)
+    cols = front + [F.col("day").alias("date"), "doi", "status", "referrer"]
     resolved = resolve_referrers(kept.select(*cols), suffixes)
-    return resolved.select(*(["log_file"] if keep_file else []), *RESOLUTION_COLUMNS)
+    return resolved.select(*front, *RESOLUTION_COLUMNS)

@@ -437,3 +437,13 @@ def export_sorted_report(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, tables.log_lines(spark, data_dir), _suffixes(spark, data_dir), "domain", "month", first, last, out
     )
     return EX.export_sorted(spark.read.text(paths[0]), f"{out}/domain-month-sorted")
+
+
+def robot_traffic_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domain counts per month after removing robot client-hours."""
+    from resolog.operators import robots as RB
+
+    first, last = _range()
+    lines = logs.window_lines(tables.log_lines(spark, data_dir), first, last)
+    res = _build(lines, _suffixes(spark, data_dir), first, last, ZONE, extra=("client", "epoch_ms"))
+    return RB.human_domain_counts(res)
