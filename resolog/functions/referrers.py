@@ -54,7 +54,8 @@ def host_port(referrer: Column) -> Column:
 def classify(referrer: Column, hostport: Column) -> Column:
     """Struct ``(class, host)`` from a referrer and its :func:`host_port`.
 
-    ``host`` is null unless ``class`` is ``host``.
+    ``host`` is the lower-cased candidate host; read it through
+    :func:`host_of`, which keeps it only for class ``host``.
     """
     bracketed = hostport.startswith("[")
     bracket_host = F.regexp_extract(hostport, "^(\\[[^\\]]*\\])", 1)
@@ -74,10 +75,15 @@ def classify(referrer: Column, hostport: Column) -> Column:
         .when(numeric_last_label, F.lit(IP_ADDRESS))
         .otherwise(F.lit(HOST))
     )
-    host = F.when(cls == HOST, F.lower(plain_host))
-    return F.struct(cls.alias("class"), host.alias("host"))
+    return F.struct(cls.alias("class"), F.lower(plain_host).alias("host"))
+
+
+def host_of(classified: Column) -> Column:
+    """The host of a :func:`classify` struct, null unless its class is ``host``."""
+    return F.when(classified["class"] == HOST, classified["host"])
 
 
 def referrer_class_and_host(referrer: Column) -> Column:
-    """Struct ``(class, host)`` straight from a referrer column."""
-    return classify(referrer, host_port(referrer))
+    """Struct ``(class, host)`` straight from a referrer column, host null unless class is host."""
+    c = classify(referrer, host_port(referrer))
+    return F.struct(c["class"].alias("class"), host_of(c).alias("host"))

@@ -61,21 +61,26 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _int(c: Column) -> Column:
-    return c.try_cast("int")
+    """A part the pattern captured as digits, or null where it captured nothing.
+
+    Casting only non-empty parts keeps invalid input off the cast, which is
+    far cheaper than letting a tolerant cast reject it row by row.
+    """
+    return F.when(c != "", c.cast("int"))
 
 
 def _zone_minutes(zone: Column) -> Column:
-    mapping = F.create_map(*[x for k, v in ZONE_OFFSET_MINUTES.items() for x in (F.lit(k), F.lit(v))])
+    named = None
+    for name, minutes in ZONE_OFFSET_MINUTES.items():
+        named = (F.when if named is None else named.when)(zone == name, F.lit(minutes))
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    hours = _int(F.substring(zone, 2, 2))
-    minutes = _int(F.substring(zone, 4, 2))
-    numeric = F.when(
-        zone.rlike("^[+-][0-9]{4}$") & (hours <= 23) & (minutes <= 59),
-        sign * (hours * 60 + minutes),
-    )
+    is_offset = zone.rlike("^[+-][0-9]{4}$")
+    hours = F.when(is_offset, F.substring(zone, 2, 2).cast("int"))
+    minutes = F.when(is_offset, F.substring(zone, 4, 2).cast("int"))
+    numeric = F.when((hours <= 23) & (minutes <= 59), sign * (hours * 60 + minutes))
     return (
         F.when(zone == "Z", F.lit(0))
-        .when(zone.rlike("^[A-Z]{3}$"), F.element_at(mapping, zone))
+        .when(zone.rlike("^[A-Z]{3}$"), named)
         .otherwise(numeric)
     )
 
@@ -85,41 +90,57 @@ def timestamp_parts(text: Column) -> Column:
     return F.split(F.regexp_replace(text, TIMESTAMP_PATTERN, _REPLACEMENT), "\\|")
 
 
-def local_wall_clock(parts: Column) -> Column:
-    """The written wall-clock time as ``timestamp_ntz``; null if impossible."""
+def numeric_parts(parts: Column) -> Column:
+    """Struct of the integer fields ``y, m, d, h, mi, s, ms, offset`` (minutes east of UTC)."""
     month_text = parts.getItem(1)
     month = F.when(
-        month_text.rlike("^[A-Z]"),
-        (F.instr(F.lit(_MONTH_NAMES), month_text) + 2) / 3,
-    ).otherwise(_int(month_text)).cast("int")
-    hour, minute, second = _int(parts.getItem(3)), _int(parts.getItem(4)), _int(parts.getItem(5))
-    millis = F.coalesce(_int(parts.getItem(6)), F.lit(0))
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    seconds = (second + millis / F.lit(1000)).cast("decimal(8,6)")
-    return F.when(
-        in_range,
-        F.try_make_timestamp_ntz(_int(parts.getItem(0)), month, _int(parts.getItem(2)), hour, minute, seconds),
+        month_text.rlike("^[A-Z]"), ((F.instr(F.lit(_MONTH_NAMES), month_text) + 2) / 3).cast("int")
+    ).otherwise(_int(month_text))
+    return F.struct(
+        _int(parts.getItem(0)).alias("y"),
+        month.alias("m"),
+        _int(parts.getItem(2)).alias("d"),
+        _int(parts.getItem(3)).alias("h"),
+        _int(parts.getItem(4)).alias("mi"),
+        _int(parts.getItem(5)).alias("s"),
+        F.coalesce(_int(parts.getItem(6)), F.lit(0)).alias("ms"),
+        _zone_minutes(parts.getItem(7)).alias("offset"),
     )
 
 
-def utc_wall_clock(parts: Column) -> Column:
-    """The instant as a UTC ``timestamp_ntz``; null when the text is unreadable."""
-    offset = _zone_minutes(parts.getItem(7))
-    local = local_wall_clock(parts)
-    return F.timestamp_add("MINUTE", -offset, local)
+def epoch_millis(n: Column) -> Column:
+    """Milliseconds since 1970-01-01T00:00Z from :func:`numeric_parts`, or null.
+
+    Plain integer arithmetic: the calendar day comes from ``unix_date`` of the
+    month's first day and the month's length from ``last_day``, so 30 February
+    and month 13 are rejected, as are hour 24 and minute or second 60.
+    """
+    valid = (
+        n["m"].between(1, 12)
+        & (n["d"] >= 1)
+        & (n["h"] <= 23)
+        & (n["mi"] <= 59)
+        & (n["s"] <= 59)
+        & n["offset"].isNotNull()
+    )
+    first = F.when(valid, F.make_date(n["y"], n["m"], F.lit(1)))
+    days = F.unix_date(first).cast("bigint") + n["d"] - 1
+    seconds = days * 86400 + n["h"] * 3600 + n["mi"] * 60 + n["s"] - n["offset"] * 60
+    return F.when(n["d"] <= F.dayofmonth(F.last_day(first)), seconds * 1000 + n["ms"])
 
 
-def epoch_millis(utc_ntz: Column) -> Column:
-    """Milliseconds since 1970-01-01T00:00Z of a UTC ``timestamp_ntz``."""
-    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_NTZ), utc_ntz)
+def utc_wall_clock(epoch_ms: Column) -> Column:
+    """The instant as a UTC ``timestamp_ntz`` (a wall clock with no zone)."""
+    return F.timestamp_add("MILLISECOND", epoch_ms, F.expr(_EPOCH_NTZ))
 
 
-def day_in_zone(utc_ntz: Column, zone: str = "UTC") -> Column:
-    """Calendar date of a UTC ``timestamp_ntz`` in a reporting zone.
+def day_in_zone(epoch_ms: Column, zone: str = "UTC") -> Column:
+    """Calendar date of an instant in a reporting zone.
 
-    Both branches are independent of the session time zone: the NTZ value is a
-    wall clock, and ``convert_timezone`` names its source and target zones.
+    UTC days are integer division of the epoch; other zones go through
+    ``convert_timezone``, which names both zones, so the session time zone
+    never matters.
     """
     if zone.upper() in ("UTC", "Z", "GMT", "+00:00"):
-        return F.to_date(utc_ntz)
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_ntz))
+        return F.date_from_unix_date(F.floor(epoch_ms / F.lit(86_400_000)).cast("int"))
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(epoch_ms)))

@@ -1,9 +1,10 @@
 """Line-level parsing: layout check, field extraction and timestamp reading.
 
-Each expensive per-row step (the line regex, the timestamp regex) sits behind a
-one-element ``explode``. The generator evaluates its input once and stops
-Catalyst from copying the expression into filters pushed down from above, so
-every regex runs exactly once per row.
+Each expensive per-row step (the line regex, the timestamp regex, the integer
+fields and the epoch arithmetic) sits behind its own one-element ``explode``.
+A generator evaluates its input once and stops Catalyst from copying the
+expression into every later use (each field read, each pushed-down filter),
+so every step runs exactly once per row.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from resolog.functions import lines as L
 from resolog.functions import timestamps as T
+from resolog.sources.logs import spread_small_input
 
 LAYOUT = "layout"
 TIMESTAMP = "timestamp"
@@ -29,10 +31,10 @@ def annotate_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     Columns: the input's ``log_file`` and ``value``, ``layout_ok``, the client
     address (field 1) and the four fields ``time_text, doi, status, referrer``
     (all empty when the layout fails),
-    ``utc`` (the instant as a UTC wall clock, null when unreadable),
-    ``epoch_ms`` and ``day`` (calendar date in ``zone``).
+    ``epoch_ms`` (the instant, null when unreadable) and ``day`` (its
+    calendar date in ``zone``).
     """
-    df = _once(lines.select("log_file", "value"), L.line_parts(F.col("value")), "_line")
+    df = _once(spread_small_input(lines).select("log_file", "value"), L.line_parts(F.col("value")), "_line")
     line = F.col("_line")
     df = df.select(
         "log_file",
@@ -44,20 +46,20 @@ def annotate_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
         L.status(line).alias("status"),
         L.referrer(line).alias("referrer"),
     )
-    df = _once(df, T.timestamp_parts(F.col("time_text")), "_ts")
-    utc = F.when(F.col("layout_ok"), T.utc_wall_clock(F.col("_ts")))
-    df = df.select(*[c for c in df.columns if c != "_ts"], utc.alias("utc"))
-    return df.select(
-        "*",
-        T.epoch_millis(F.col("utc")).alias("epoch_ms"),
-        T.day_in_zone(F.col("utc"), zone).alias("day"),
-    )
+    df = _once(df, T.timestamp_parts(F.col("time_text")), "_tp")
+    df = _once(df, T.numeric_parts(F.col("_tp")), "_ts").drop("_tp")
+    epoch = F.when(F.col("layout_ok"), T.epoch_millis(F.col("_ts")))
+    # A last barrier keeps the date arithmetic out of pushed-down filters.
+    df = _once(df, epoch, "epoch_ms").drop("_ts")
+    return df.select("*", T.day_in_zone(F.col("epoch_ms"), zone).alias("day"))
 
 
 def reject_reason(annotated: DataFrame):
     """``layout``, ``timestamp`` or null for a row of :func:`annotate_lines`."""
     return (
-        F.when(~F.col("layout_ok"), F.lit(LAYOUT)).when(F.col("utc").isNull(), F.lit(TIMESTAMP)).otherwise(F.lit(None))
+        F.when(~F.col("layout_ok"), F.lit(LAYOUT))
+        .when(F.col("epoch_ms").isNull(), F.lit(TIMESTAMP))
+        .otherwise(F.lit(None))
     )
 
 
@@ -79,10 +81,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
 def parse_timestamps(time_texts: DataFrame, column: str = "time_text", zone: str = "UTC") -> DataFrame:
     """``time_text, epoch_ms, day`` for each row of ``time_texts``."""
-    df = _once(time_texts.select(F.col(column).alias("time_text")), T.timestamp_parts(F.col("time_text")), "_ts")
-    df = df.select("time_text", T.utc_wall_clock(F.col("_ts")).alias("utc"))
-    return df.select(
-        "time_text",
-        T.epoch_millis(F.col("utc")).alias("epoch_ms"),
-        T.day_in_zone(F.col("utc"), zone).alias("day"),
-    )
+    texts = time_texts.select(F.col(column).alias("time_text"))
+    df = _once(texts, T.timestamp_parts(F.col("time_text")), "_tp")
+    df = _once(df, T.numeric_parts(F.col("_tp")), "_ts").drop("_tp")
+    df = _once(df, T.epoch_millis(F.col("_ts")), "epoch_ms").drop("_ts")
+    return df.select("time_text", "epoch_ms", T.day_in_zone(F.col("epoch_ms"), zone).alias("day"))

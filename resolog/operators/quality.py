@@ -30,7 +30,7 @@ def line_quality_by_file(lines: DataFrame, files: DataFrame, zone: str = "UTC")
     per_file = ann.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~F.col("layout_ok")).alias("bad_layout"),
-        F.count_if(F.col("layout_ok") & F.col("utc").isNull()).alias("bad_timestamp"),
+        F.count_if(F.col("layout_ok") & F.col("epoch_ms").isNull()).alias("bad_timestamp"),
     )
     listed = files.filter(is_access_file(F.col("file_name"))).select(F.col("file_name").alias("log_file"))
     joined = listed.join(per_file, "log_file", "left")
@@ -48,7 +48,7 @@ def spilled_rows_by_file(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     month named by the file: the reason a run reads one month either side.
     """
     monthly = lines.filter(file_month(F.col("log_file")).isNotNull())
-    ann = annotate_lines(monthly, zone).filter(F.col("layout_ok") & F.col("utc").isNotNull())
+    ann = annotate_lines(monthly, zone).filter(F.col("layout_ok") & F.col("epoch_ms").isNotNull())
     fm = file_month(F.col("log_file"))
     row_month = F.trunc("day", "month")
     agg = ann.groupBy("log_file").agg(

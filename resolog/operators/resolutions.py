@@ -35,8 +35,10 @@ def drop_counts(observation: Observation) -> dict:
 def classify_referrer_column(df: DataFrame, referrer: str = "referrer") -> DataFrame:
     """Append ``_cls`` and ``_host`` (see :mod:`resolog.functions.referrers`)."""
     df = _once(df, R.host_port(F.col(referrer)), "_hp")
-    ref = R.classify(F.col(referrer), F.col("_hp"))
-    return df.select(*[c for c in df.columns if c != "_hp"], ref["class"].alias("_cls"), ref["host"].alias("_host"))
+    df = _once(df, R.classify(F.col(referrer), F.col("_hp")), "_ref")
+    ref = F.col("_ref")
+    keep = [c for c in df.columns if c not in ("_hp", "_ref")]
+    return df.select(*keep, ref["class"].alias("_cls"), R.host_of(ref).alias("_host"))
 
 
 def resolve_referrers(df: DataFrame, suffixes: DataFrame, referrer: str = "referrer") -> DataFrame:
@@ -79,7 +81,7 @@ def build_resolutions(
     in_range = in_month_range(F.col("day"), first_month, last_month)
     if observation is not None:
         ok = F.col("layout_ok")
-        readable = F.col("utc").isNotNull()
+        readable = F.col("epoch_ms").isNotNull()
         ann = ann.observe(
             observation,
             F.count(F.lit(1)).alias("lines"),

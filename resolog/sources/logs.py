@@ -38,10 +38,22 @@ def is_access_file(name: Column) -> Column:
     return name.startswith("access") & name.rlike(ACCESS_ANY_PATTERN)
 
 
+def _name_yyyymm(name: Column) -> Column:
+    """``YYYYMM`` of a month-named access file as an integer, else null.
+
+    The pattern fixes its position: six characters ``access``, one, three
+    ``log``, one, then the six digits.
+    """
+    yyyymm = F.substring(name, 12, 6).try_cast("int")
+    month = yyyymm % 100
+    named = name.startswith("access") & name.rlike(ACCESS_FILE_PATTERN) & (month >= 1) & (month <= 12)
+    return F.when(named, yyyymm)
+
+
 def file_month(name: Column) -> Column:
     """First day of the ``YYYYMM`` month in an access file name, else null."""
-    digits = F.regexp_extract(name, ACCESS_FILE_PATTERN, 1)
-    return F.when(digits != "", F.try_to_date(F.concat(digits, F.lit("01")), "yyyyMMdd"))
+    yyyymm = _name_yyyymm(name)
+    return F.make_date((yyyymm / 100).cast("int"), yyyymm % 100, F.lit(1))
 
 
 def padded_window(first_month: _dt.date, last_month: _dt.date) -> tuple[_dt.date, _dt.date]:
@@ -49,10 +61,25 @@ def padded_window(first_month: _dt.date, last_month: _dt.date) -> tuple[_dt.date
 
 
 def in_file_window(name: Column, first_month: _dt.date, last_month: _dt.date) -> Column:
-    """Access file whose name month lies in the padded window."""
+    """Access file whose name month lies in the padded window (integer compare)."""
     lo, hi = padded_window(first_month, last_month)
-    month = file_month(name)
-    return is_access_file(name) & (month >= F.lit(lo)) & (month <= F.lit(hi))
+    yyyymm = _name_yyyymm(name)
+    return name.startswith("access") & yyyymm.between(lo.year * 100 + lo.month, hi.year * 100 + hi.month)
+
+
+def spread_small_input(lines: DataFrame) -> DataFrame:
+    """Spread a batch input read as fewer partitions than the cluster has cores.
+
+    A file with a single row group is one split, so all its lines would be
+    parsed by one task. Large inputs come as many splits and pass unchanged,
+    so this adds a shuffle only where the data is small.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def access_lines(lines: DataFrame) -> DataFrame:

@@ -63,5 +63,5 @@ def test_annotate_flags_every_row(spark):
         [("f", f"a b {T} c d e 10.5555/x 200 -"), ("f", "junk"), ("f", 'a b "yesterday" c d e x 200 -')],
         "log_file string, value string",
     )
-    out = annotate_lines(df).select("value", "layout_ok", F.col("utc").isNotNull().alias("readable")).collect()
+    out = annotate_lines(df).select("value", "layout_ok", F.col("epoch_ms").isNotNull().alias("readable")).collect()
     assert [(r.layout_ok, r.readable) for r in out] == [(True, True), (False, False), (True, False)]
