@@ -26,7 +26,11 @@ MAX_BROADCAST_SUFFIXES = 2_000_000
 
 
 def suffix_depth_and_size(suffixes: DataFrame) -> tuple[int, int]:
-    """Deepest rule and number of suffixes, from one small aggregate."""
+    """Deepest suffix and an upper bound on the number of suffixes.
+
+    Counted before deduplication, so the answer needs no shuffle; the bound is
+    what the broadcast decision needs.
+    """
     row = suffixes.agg(F.max("labels").alias("depth"), F.count(F.lit(1)).alias("n")).first()
     return int(row["depth"] or 0), int(row["n"] or 0)
 
@@ -42,14 +46,18 @@ def attach_suffix(
     depth, size = suffix_depth_and_size(suffixes)
     bare = F.when(host.endswith("."), F.substring(host, F.lit(1), F.length(host) - 1)).otherwise(host)
     result = df.withColumn("_h", bare)
+    # A key of k labels can only equal a suffix of k labels, so every depth
+    # probes the same table and Spark builds and ships one broadcast.
+    side = suffixes.select(F.col("suffix").alias("_sfx")).distinct()
+    if size <= max_broadcast_rows:
+        side = F.broadcast(side)
     hits = []
     for k in range(depth, 0, -1):
-        name = f"_sfx{k}"
-        side = suffixes.filter(F.col("labels") == k).select(F.col("suffix").alias(name))
-        if size <= max_broadcast_rows:
-            side = F.broadcast(side)
-        result = result.join(side, F.substring_index(F.col("_h"), ".", -k) == F.col(name), "left")
-        hits.append(F.col(name))
+        alias = f"_sfx{k}"
+        probe = side.alias(alias)
+        joined = result.join(probe, F.substring_index(F.col("_h"), ".", -k) == F.col(f"{alias}._sfx"), "left")
+        result = joined.select(*[result[c] for c in result.columns], F.col(f"{alias}._sfx").alias(alias))
+        hits.append(F.col(alias))
     longest = F.coalesce(*hits, F.lit("")) if hits else F.lit("")
     return result.withColumn(out, longest).drop(*[f"_sfx{k}" for k in range(1, depth + 1)])
 

@@ -78,7 +78,9 @@ def spread_small_input(lines: DataFrame) -> DataFrame:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
+        # Hashing the line spreads rows without the sort a round-robin
+        # repartition performs first.
+        return lines.repartition(cores, F.xxhash64("log_file", "value"))
     return lines
 
 
