@@ -447,3 +447,151 @@ def robot_traffic_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = logs.window_lines(tables.log_lines(spark, data_dir), first, last)
     res = _build(lines, _suffixes(spark, data_dir), first, last, ZONE, extra=("client", "epoch_ms"))
     return RB.human_domain_counts(res)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the runs above return for the standard span. They
+# are independent of the Spark code and serve as its test.
+
+RESOLUTIONS_SQL_FILE = "resolutions.sql"
+
+_PERIOD_LABEL = {
+    "year": "CAST(year(date) AS VARCHAR)",
+    "month": "concat_ws('-', year(date), month(date))",
+    "day": "concat_ws('-', year(date), month(date), day(date))",
+}
+
+COUNTS_PER_PERIOD_SQL = "SELECT {keys}, {label} AS period, count(*) AS count FROM res GROUP BY ALL"
+COUNTS_OVER_RANGE_SQL = "SELECT {keys}, count(*) AS count FROM res GROUP BY ALL"
+NORMALISED_STATUS_SQL = "lower(split_part(status, '/', 1))"
+TOP_PER_GROUP_SQL = """
+SELECT {group_out}, CAST(rank AS INTEGER) AS rank, {item}, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY count DESC, {item}) AS rank
+  FROM (SELECT {group_in}, {item}, count(*) AS count FROM res GROUP BY ALL) WHERE count > {threshold}
+) WHERE rank <= {n}"""
+TOP_DOMAINS_NESTED_SQL = """
+SELECT p.period, coalesce(t.top, []) AS top
+FROM (SELECT DISTINCT {label} AS period FROM res) p
+LEFT JOIN (
+  SELECT period, list({{'domain': domain, 'count': count}} ORDER BY count DESC, domain) AS top
+  FROM (SELECT {label} AS period, domain, count(*) AS count FROM res GROUP BY ALL)
+  WHERE count > 100
+  GROUP BY period
+) t USING (period)"""
+DOMAIN_LISTS_SQL = """
+SELECT DISTINCT 'domainList' AS list, domain_name AS key, domain_name FROM res
+UNION ALL SELECT DISTINCT 'domainNameList', domain, domain_name FROM res
+UNION ALL SELECT DISTINCT 'fullDomainList', full_domain, domain_name FROM res"""
+FIRST_SEEN_SQL = """
+SELECT domain, min(date) AS first_day, max(date) AS last_day,
+       CAST(count(DISTINCT date_trunc('month', date)) AS INTEGER) AS months, count(*) AS count
+FROM res GROUP BY domain"""
+MONTHLY_CHANGE_SQL = """
+WITH m AS (SELECT domain, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS count FROM res GROUP BY ALL)
+SELECT a.domain, a.month, a.count, coalesce(b.count, 0) AS previous, a.count - coalesce(b.count, 0) AS change
+FROM m a LEFT JOIN m b ON a.domain = b.domain AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
+STATUS_SHARE_SQL = """
+WITH c AS (SELECT {status} AS status, {label} AS period, count(*) AS count FROM res GROUP BY ALL)
+SELECT status, period, count, sum(count) OVER (PARTITION BY period) AS total,
+       count / sum(count) OVER (PARTITION BY period) AS share FROM c"""
+ALL_GRAINS_SQL = """
+SELECT 'year' AS grain, domain, {year} AS period, count(*) AS count FROM res GROUP BY ALL
+UNION ALL SELECT 'month', domain, {month}, count(*) FROM res GROUP BY ALL
+UNION ALL SELECT 'day', domain, {day}, count(*) FROM res GROUP BY ALL"""
+DISTINCTS_PER_MONTH_SQL = """
+SELECT {label} AS period, count(*) AS resolutions, count(DISTINCT doi) AS dois, count(DISTINCT domain) AS domains,
+       count(DISTINCT full_domain) AS full_domains, count(DISTINCT domain_name) AS domain_names
+FROM res GROUP BY 1"""
+REFERRER_CLASSES_SQL = """
+SELECT {label} AS period,
+       count(*) FILTER (WHERE domain_name = 'no-reffer' AND suffix = '') AS no_referrer,
+       count(*) FILTER (WHERE domain_name = 'local-file' AND suffix = '') AS local_file,
+       count(*) FILTER (WHERE domain_name = 'malformed' AND suffix = '') AS malformed,
+       count(*) FILTER (WHERE domain_name = 'ip-address' AND suffix = '') AS ip_address,
+       count(*) FILTER (WHERE NOT (domain_name IN ('no-reffer', 'local-file', 'malformed', 'ip-address') AND suffix = '')) AS hosts
+FROM res GROUP BY 1"""
+REPEATED_LINES_SQL = "SELECT log_file, value, count(*) AS copies FROM log_lines GROUP BY ALL HAVING count(*) >= 2"
+
+_KEYS = {
+    "status": NORMALISED_STATUS_SQL + " AS status",
+    "full_domain": "full_domain",
+    "domain": "domain",
+    "domain_name": "domain_name",
+    "doi": "doi",
+    "doi_domain": "doi, domain",
+}
+
+
+def _with_resolutions(body: str) -> str:
+    import os
+
+    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), RESOLUTIONS_SQL_FILE), encoding="utf-8") as f:
+        resolutions_sql = f.read()
+    body = body.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH res AS (\n{resolutions_sql}\n),\n{body[5:]}"
+    return f"WITH res AS (\n{resolutions_sql}\n)\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB statement stating what the run ``name`` returns."""
+    if name == "repeated_lines_by_file":
+        return REPEATED_LINES_SQL
+    grains = {"": "month", "_daily": "day", "_yearly": "year"}
+    for task, keys in _KEYS.items():
+        for ending, period in grains.items():
+            if name == f"{task}_report{ending}":
+                return _with_resolutions(COUNTS_PER_PERIOD_SQL.format(keys=keys, label=_PERIOD_LABEL[period]))
+        if name == f"{task}_all_time":
+            return _with_resolutions(COUNTS_OVER_RANGE_SQL.format(keys=keys))
+    for ending, period in {"_report": "month", "_daily": "day", "_yearly": "year"}.items():
+        if name == f"top_domains{ending}":
+            return _with_resolutions(TOP_DOMAINS_NESTED_SQL.format(label=_PERIOD_LABEL[period]))
+    month = _PERIOD_LABEL["month"]
+    top = {
+        "top_domains_ranked": ("period", month, "domain", 100, 100),
+        "top_dois": ("period", month, "doi", 100, 0),
+        "top_domain_names": ("period", month, "domain_name", 100, 100),
+        "top_full_domains": ("period", month, "full_domain", 100, 100),
+        "top_domains_per_doi": ("doi", "doi", "domain", 5, 0),
+        "top_dois_per_domain": ("domain", "domain", "doi", 10, 0),
+    }
+    if name in top:
+        out, expr, item, n, threshold = top[name]
+        return _with_resolutions(
+            TOP_PER_GROUP_SQL.format(
+                group_out=out, group=out, group_in=f"{expr} AS {out}", item=item, n=n, threshold=threshold
+            )
+        )
+    simple = {
+        "build_resolutions": "SELECT * FROM res",
+        "domain_lists": DOMAIN_LISTS_SQL,
+        "suffix_report": COUNTS_PER_PERIOD_SQL.format(keys="suffix", label=month),
+        "status_by_doi": COUNTS_OVER_RANGE_SQL.format(keys=f"doi, {NORMALISED_STATUS_SQL} AS status"),
+        "status_by_domain": f"SELECT domain, {NORMALISED_STATUS_SQL} AS status, {month} AS period, count(*) AS count "
+        "FROM res GROUP BY ALL",
+        "first_seen_domains": FIRST_SEEN_SQL,
+        "domain_monthly_change": MONTHLY_CHANGE_SQL,
+        "status_share_by_month": STATUS_SHARE_SQL.format(status=NORMALISED_STATUS_SQL, label=month),
+        "domain_counts_all_periods": ALL_GRAINS_SQL.format(
+            year=_PERIOD_LABEL["year"], month=month, day=_PERIOD_LABEL["day"]
+        ),
+        "distinct_dois_by_month": DISTINCTS_PER_MONTH_SQL.format(label=month),
+        "referrer_classes_by_month": REFERRER_CLASSES_SQL.format(label=month),
+    }
+    if name in simple:
+        return _with_resolutions(simple[name])
+    raise KeyError(name)
+
+
+REFERENCE_SQL_QUERIES = (
+    [f"{t}_report{e}" for t in _KEYS for e in ("", "_daily", "_yearly")]
+    + [f"{t}_all_time" for t in _KEYS if t != "status"]
+    + ["top_domains_report", "top_domains_daily", "top_domains_yearly"]
+    + ["top_domains_ranked", "top_dois", "top_domain_names", "top_full_domains"]
+    + ["top_domains_per_doi", "top_dois_per_domain", "build_resolutions", "domain_lists", "suffix_report"]
+    + ["status_by_doi", "status_by_domain", "first_seen_domains", "domain_monthly_change", "status_share_by_month"]
+    + ["domain_counts_all_periods", "distinct_dois_by_month", "referrer_classes_by_month", "repeated_lines_by_file"]
+)
