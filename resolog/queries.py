@@ -456,6 +456,7 @@ def robot_traffic_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
 # are independent of the Spark code and serve as its test.
 
 RESOLUTIONS_SQL_FILE = "resolutions.sql"
+ANNOTATED_LINES_SQL_FILE = "annotated_lines.sql"
 
 _PERIOD_LABEL = {
     "year": "CAST(year(date) AS VARCHAR)",
@@ -513,6 +514,41 @@ SELECT {label} AS period,
        count(*) FILTER (WHERE NOT (domain_name IN ('no-reffer', 'local-file', 'malformed', 'ip-address') AND suffix = '')) AS hosts
 FROM res GROUP BY 1"""
 REPEATED_LINES_SQL = "SELECT log_file, value, count(*) AS copies FROM log_lines GROUP BY ALL HAVING count(*) >= 2"
+SUFFIX_SET_SQL = """
+SELECT DISTINCT array_to_string(labels[k:], '.') AS suffix, CAST(len(labels) - k + 1 AS INTEGER) AS labels
+FROM (SELECT string_split(value, '.') AS labels FROM suffix_rules
+      WHERE value <> '' AND NOT starts_with(value, '//') AND NOT starts_with(value, '!')) r,
+     range(1, len(labels) + 1) t(k)"""
+PARSED_LINES_SQL = "SELECT log_file, time_text, doi, status, referrer FROM ann WHERE layout_ok"
+TIMESTAMPS_SQL = "SELECT DISTINCT time_text, epoch_ms, day FROM ann WHERE layout_ok"
+REJECTED_LINES_SQL = """
+SELECT log_file, value, CASE WHEN NOT layout_ok THEN 'layout' ELSE 'timestamp' END AS reason
+FROM ann WHERE NOT layout_ok OR epoch_ms IS NULL"""
+LINE_QUALITY_SQL = """
+SELECT f.file_name AS log_file, coalesce(q.lines, 0) AS lines, coalesce(q.bad_layout, 0) AS bad_layout,
+       coalesce(q.bad_timestamp, 0) AS bad_timestamp,
+       coalesce(q.lines, 0) - coalesce(q.bad_layout, 0) - coalesce(q.bad_timestamp, 0) AS usable
+FROM log_files f LEFT JOIN (
+  SELECT log_file, count(*) AS lines, count(*) FILTER (WHERE NOT layout_ok) AS bad_layout,
+         count(*) FILTER (WHERE layout_ok AND epoch_ms IS NULL) AS bad_timestamp
+  FROM ann GROUP BY log_file) q ON q.log_file = f.file_name
+WHERE regexp_matches(f.file_name, '^access.log.')"""
+SPILLED_ROWS_SQL = """
+WITH u AS (
+  SELECT log_file, make_date(CAST(substr(log_file, 12, 4) AS INTEGER), CAST(substr(log_file, 16, 2) AS INTEGER), 1) AS file_month,
+         CAST(date_trunc('month', day) AS DATE) AS m
+  FROM ann
+  WHERE layout_ok AND epoch_ms IS NOT NULL AND regexp_matches(log_file, '^access.log.[0-9]{6}')
+    AND CAST(substr(log_file, 16, 2) AS INTEGER) BETWEEN 1 AND 12)
+SELECT log_file, file_month, count(*) FILTER (WHERE m < file_month) AS earlier,
+       count(*) FILTER (WHERE m = file_month) AS same, count(*) FILTER (WHERE m > file_month) AS later
+FROM u GROUP BY ALL"""
+SELECTED_FILES_SQL = """
+SELECT file_name, make_date(CAST(substr(file_name, 12, 4) AS INTEGER), CAST(substr(file_name, 16, 2) AS INTEGER), 1) AS month,
+       CAST(substr(file_name, 12, 6) AS INTEGER) NOT BETWEEN 201301 AND 201412 AS padding, size_bytes
+FROM log_files
+WHERE regexp_matches(file_name, '^access.log.[0-9]{6}') AND CAST(substr(file_name, 16, 2) AS INTEGER) BETWEEN 1 AND 12
+  AND CAST(substr(file_name, 12, 6) AS INTEGER) BETWEEN 201212 AND 201501"""
 
 _KEYS = {
     "status": NORMALISED_STATUS_SQL + " AS status",
@@ -524,21 +560,48 @@ _KEYS = {
 }
 
 
-def _with_resolutions(body: str) -> str:
+def _sql_file(name: str) -> str:
     import os
 
-    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), RESOLUTIONS_SQL_FILE), encoding="utf-8") as f:
-        resolutions_sql = f.read()
+    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), name), encoding="utf-8") as f:
+        return f.read()
+
+
+def _with(ctes: list[tuple[str, str]], body: str) -> str:
+    """``WITH`` the named statements, merging a body that has its own ``WITH``."""
+    head = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes)
     body = body.strip()
     if body.upper().startswith("WITH "):
-        return f"WITH res AS (\n{resolutions_sql}\n),\n{body[5:]}"
-    return f"WITH res AS (\n{resolutions_sql}\n)\n{body}"
+        return f"WITH {head},\n{body[5:]}"
+    return f"WITH {head}\n{body}"
+
+
+def _with_annotated(body: str) -> str:
+    return _with([("ann", _sql_file(ANNOTATED_LINES_SQL_FILE))], body)
+
+
+def _with_resolutions(body: str) -> str:
+    return _with([("ann", _sql_file(ANNOTATED_LINES_SQL_FILE)), ("res", _sql_file(RESOLUTIONS_SQL_FILE))], body)
 
 
 def reference_sql(name: str) -> str:
     """The DuckDB statement stating what the run ``name`` returns."""
-    if name == "repeated_lines_by_file":
-        return REPEATED_LINES_SQL
+    standalone = {
+        "repeated_lines_by_file": REPEATED_LINES_SQL,
+        "suffix_set": SUFFIX_SET_SQL,
+        "select_log_files": SELECTED_FILES_SQL,
+    }
+    if name in standalone:
+        return standalone[name]
+    line_level = {
+        "parse_log_lines": PARSED_LINES_SQL,
+        "parse_timestamps": TIMESTAMPS_SQL,
+        "rejected_lines": REJECTED_LINES_SQL,
+        "line_quality_by_file": LINE_QUALITY_SQL,
+        "spilled_rows_by_file": SPILLED_ROWS_SQL,
+    }
+    if name in line_level:
+        return _with_annotated(line_level[name])
     grains = {"": "month", "_daily": "day", "_yearly": "year"}
     for task, keys in _KEYS.items():
         for ending, period in grains.items():
@@ -594,4 +657,6 @@ REFERENCE_SQL_QUERIES = (
     + ["top_domains_per_doi", "top_dois_per_domain", "build_resolutions", "domain_lists", "suffix_report"]
     + ["status_by_doi", "status_by_domain", "first_seen_domains", "domain_monthly_change", "status_share_by_month"]
     + ["domain_counts_all_periods", "distinct_dois_by_month", "referrer_classes_by_month", "repeated_lines_by_file"]
+    + ["suffix_set", "select_log_files", "parse_log_lines", "parse_timestamps", "rejected_lines"]
+    + ["line_quality_by_file", "spilled_rows_by_file"]
 )
