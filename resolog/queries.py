@@ -543,6 +543,45 @@ WITH u AS (
 SELECT log_file, file_month, count(*) FILTER (WHERE m < file_month) AS earlier,
        count(*) FILTER (WHERE m = file_month) AS same, count(*) FILTER (WHERE m > file_month) AS later
 FROM u GROUP BY ALL"""
+_TASK_NAMES_SQL = "('domainList', 'status', 'fullDomain', 'domain', 'domainName', 'doi', 'doiDomain', 'topDomains')"
+OPTION_CHECK_SQL = """
+WITH o AS (
+  SELECT *, string_split(startdate, '-') AS sp, string_split(enddate, '-') AS ep, string_split(tasks, ',') AS tp
+  FROM job_options)
+SELECT *, CASE
+    WHEN inputdir IS NULL OR inputdir = '' OR NOT ends_with(inputdir, '/') THEN 'inputdir'
+    WHEN outputdir IS NULL OR outputdir = '' THEN 'outputdir'
+    WHEN startdate IS NULL OR len(sp) < 2 OR NOT regexp_full_match(sp[1], '[0-9]+')
+         OR NOT regexp_full_match(sp[2], '[0-9]+') THEN 'startdate'
+    WHEN enddate IS NULL OR len(ep) < 2 OR NOT regexp_full_match(ep[1], '[0-9]+')
+         OR NOT regexp_full_match(ep[2], '[0-9]+') THEN 'enddate'
+    WHEN period IS NOT NULL AND period NOT IN ('year', 'month', 'day') THEN 'period'
+    WHEN tasks IS NULL OR NOT list_bool_and(list_transform(tp, lambda t: t IN """ + _TASK_NAMES_SQL + """)) THEN 'tasks'
+  END AS error
+FROM o"""
+VALIDATED_OPTIONS_SQL = "SELECT run_id, error IS NULL AS valid, error FROM (" + OPTION_CHECK_SQL + ")"
+TASK_PLAN_SQL = """
+WITH v AS (SELECT * FROM (""" + OPTION_CHECK_SQL + """) WHERE error IS NULL),
+d AS (
+  SELECT run_id, outputdir,
+         make_date(CAST((CAST(sp[1] AS BIGINT) * 12 + CAST(sp[2] AS BIGINT) - 1) // 12 AS INTEGER),
+                   CAST((CAST(sp[1] AS BIGINT) * 12 + CAST(sp[2] AS BIGINT) - 1) % 12 + 1 AS INTEGER), 1) AS first_month,
+         make_date(CAST((CAST(ep[1] AS BIGINT) * 12 + CAST(ep[2] AS BIGINT) - 1) // 12 AS INTEGER),
+                   CAST((CAST(ep[1] AS BIGINT) * 12 + CAST(ep[2] AS BIGINT) - 1) % 12 + 1 AS INTEGER), 1) AS last_month,
+         list_concat(
+           CASE WHEN list_contains(tp, 'domainList') THEN ['domainList', 'domainNameList', 'fullDomainList'] ELSE [] END,
+           CASE WHEN list_contains(tp, 'status') THEN ['status-' || coalesce(period, 'month')] ELSE [] END,
+           CASE WHEN list_contains(tp, 'fullDomain') THEN ['fullDomain-' || coalesce(period, 'month')] ELSE [] END,
+           CASE WHEN list_contains(tp, 'domain') THEN ['domain-' || coalesce(period, 'month')] ELSE [] END,
+           CASE WHEN list_contains(tp, 'domainName') THEN ['domainName-' || coalesce(period, 'month')] ELSE [] END,
+           CASE WHEN list_contains(tp, 'doi') THEN ['doi-' || coalesce(period, 'month')] ELSE [] END,
+           CASE WHEN list_contains(tp, 'doiDomain') THEN ['doiDomain-' || coalesce(period, 'month')] ELSE [] END,
+           CASE WHEN list_contains(tp, 'topDomains') THEN ['topDomains-' || coalesce(period, 'month')] ELSE [] END
+         ) AS dirs
+  FROM v)
+SELECT run_id, CAST(i AS INTEGER) AS seq, dirs[i] AS directory,
+       outputdir || CASE WHEN ends_with(outputdir, '/') THEN '' ELSE '/' END || dirs[i] AS path, first_month, last_month
+FROM d, range(1, len(dirs) + 1) t(i)"""
 SELECTED_FILES_SQL = """
 SELECT file_name, make_date(CAST(substr(file_name, 12, 4) AS INTEGER), CAST(substr(file_name, 16, 2) AS INTEGER), 1) AS month,
        CAST(substr(file_name, 12, 6) AS INTEGER) NOT BETWEEN 201301 AND 201412 AS padding, size_bytes
@@ -590,6 +629,8 @@ def reference_sql(name: str) -> str:
         "repeated_lines_by_file": REPEATED_LINES_SQL,
         "suffix_set": SUFFIX_SET_SQL,
         "select_log_files": SELECTED_FILES_SQL,
+        "validate_job_options": VALIDATED_OPTIONS_SQL,
+        "task_plan": TASK_PLAN_SQL,
     }
     if name in standalone:
         return standalone[name]
@@ -658,5 +699,5 @@ REFERENCE_SQL_QUERIES = (
     + ["status_by_doi", "status_by_domain", "first_seen_domains", "domain_monthly_change", "status_share_by_month"]
     + ["domain_counts_all_periods", "distinct_dois_by_month", "referrer_classes_by_month", "repeated_lines_by_file"]
     + ["suffix_set", "select_log_files", "parse_log_lines", "parse_timestamps", "rejected_lines"]
-    + ["line_quality_by_file", "spilled_rows_by_file"]
+    + ["line_quality_by_file", "spilled_rows_by_file", "validate_job_options", "task_plan"]
 )
