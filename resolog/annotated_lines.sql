@@ -1,4 +1,4 @@
--- Every access-log line (files named access?log?...) with the verdicts of the
+-- Every access-log line (files named access?log?...) with the outcome of the
 -- layout and timestamp checks, computed in DuckDB from the log_lines table:
 -- log_file, value, layout_ok, time_text, doi, status, referrer, epoch_ms, day (UTC).
 WITH access AS (

@@ -51,15 +51,14 @@ def attach_suffix(
     side = suffixes.select(F.col("suffix").alias("_sfx")).distinct()
     if size <= max_broadcast_rows:
         side = F.broadcast(side)
+    keep = [F.col(c) for c in result.columns]
     hits = []
     for k in range(depth, 0, -1):
         alias = f"_sfx{k}"
-        probe = side.alias(alias)
-        joined = result.join(probe, F.substring_index(F.col("_h"), ".", -k) == F.col(f"{alias}._sfx"), "left")
-        result = joined.select(*[result[c] for c in result.columns], F.col(f"{alias}._sfx").alias(alias))
-        hits.append(F.col(alias))
+        result = result.join(side.alias(alias), F.substring_index(F.col("_h"), ".", -k) == F.col(f"{alias}._sfx"), "left")
+        hits.append(F.col(f"{alias}._sfx"))
     longest = F.coalesce(*hits, F.lit("")) if hits else F.lit("")
-    return result.withColumn(out, longest).drop(*[f"_sfx{k}" for k in range(1, depth + 1)])
+    return result.select(*keep, longest.alias(out))
 
 
 def split_at_suffix(cls: Column, bare_host: Column, suffix: Column) -> Column:

@@ -20,23 +20,26 @@ LAYOUT = "layout"
 TIMESTAMP = "timestamp"
 
 
+def _explode_once(expr, name: str):
+    """``expr`` as a one-element generator: evaluated once per row, never copied."""
+    return F.explode(F.array(expr)).alias(name)
+
+
 def _once(df: DataFrame, expr, name: str) -> DataFrame:
     """Append ``expr`` as column ``name``, evaluated once per row."""
-    return df.select("*", F.explode(F.array(expr)).alias(name))
+    return df.select("*", _explode_once(expr, name))
 
 
 def annotate_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Every input row with the verdicts of the layout and timestamp checks.
+    """Every input row with the outcome of the layout and timestamp checks.
 
     Columns: the input's ``log_file`` and ``value``, ``layout_ok``, the client
     address (field 1) and the four fields ``time_text, doi, status, referrer``
-    (all empty when the layout fails),
-    ``epoch_ms`` (the instant, null when unreadable) and ``day`` (its
-    calendar date in ``zone``).
+    (all empty when the layout fails), ``epoch_ms`` (the instant, null when
+    unreadable) and ``day`` (its calendar date in ``zone``).
     """
-    df = _once(spread_small_input(lines).select("log_file", "value"), L.line_parts(F.col("value")), "_line")
     line = F.col("_line")
-    df = df.select(
+    fields = [
         "log_file",
         "value",
         L.parts_ok(line).alias("layout_ok"),
@@ -45,12 +48,14 @@ def annotate_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
         L.doi(line).alias("doi"),
         L.status(line).alias("status"),
         L.referrer(line).alias("referrer"),
-    )
-    df = _once(df, T.timestamp_parts(F.col("time_text")), "_tp")
-    df = _once(df, T.numeric_parts(F.col("_tp")), "_ts").drop("_tp")
+    ]
+    names = ["log_file", "value", "layout_ok", "client", "time_text", "doi", "status", "referrer"]
+    df = spread_small_input(lines).select("log_file", "value", _explode_once(L.line_parts(F.col("value")), "_line"))
+    df = df.select(*fields, _explode_once(T.timestamp_parts(L.time_text(line)), "_tp"))
+    df = df.select(*names, _explode_once(T.numeric_parts(F.col("_tp")), "_ts"))
     epoch = F.when(F.col("layout_ok"), T.epoch_millis(F.col("_ts")))
-    # A last barrier keeps the date arithmetic out of pushed-down filters.
-    df = _once(df, epoch, "epoch_ms").drop("_ts")
+    # The last barrier keeps the date arithmetic out of pushed-down filters.
+    df = df.select(*names, _explode_once(epoch, "epoch_ms"))
     return df.select("*", T.day_in_zone(F.col("epoch_ms"), zone).alias("day"))
 
 

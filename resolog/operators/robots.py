@@ -3,7 +3,7 @@
 Access lines carry no user agent, so robots are recognised by behaviour: a
 client address that makes more than ``max_per_hour`` resolutions within one
 UTC hour is treated as automated for that hour, and all its resolutions of
-that hour are removed. Bursts are judged per hour, so a busy proxy that
+that hour are removed. Bursts are measured per hour, so a busy proxy that
 spreads its requests stays in.
 
 Flagged ``(client, hour)`` pairs come from a partially aggregated count, so a

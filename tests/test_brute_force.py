@@ -97,7 +97,7 @@ def test_domain_monthly_change_match(case):
     assert got == want
 
 
-def test_line_verdicts_match(spark, data_root):
+def test_line_outcomes_match(spark, data_root):
     rows, _ = _inputs(os.path.join(data_root, "sf0.001"))
     df = spark.createDataFrame(rows, "log_file string, value string")
     got = collections.Counter(

@@ -13,15 +13,19 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _res(spark, small_dir):
+def _res(spark, small_dir, splits=None):
     first, last = parse_month("2012-09"), parse_month("2015-05")
-    lines = logs.window_lines(spark.read.parquet(f"{small_dir}/log_lines.parquet"), first, last)
+    raw = spark.read.parquet(f"{small_dir}/log_lines.parquet")
+    if splits:
+        # Stand-in for a large input that arrives in many splits.
+        raw = raw.repartition(splits)
+    lines = logs.window_lines(raw, first, last)
     rules = suffix_set(spark.read.parquet(f"{small_dir}/suffix_rules.parquet"))
     return build_resolutions(lines, rules, first, last)
 
 
 def test_resolutions_plan(spark, small_dir):
-    plan = _plan(_res(spark, small_dir))
+    plan = _plan(_res(spark, small_dir, splits=4 * spark.sparkContext.defaultParallelism))
     fact_side = plan.split("BroadcastExchange")[0]
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -29,6 +33,19 @@ def test_resolutions_plan(spark, small_dir):
     assert "Exchange hashpartitioning" not in fact_side
 
 
+def test_single_split_input_is_spread(spark, small_dir):
+    assert "hashpartitioning(xxhash64(log_file" in _plan(_res(spark, small_dir))
+
+
+def test_one_suffix_broadcast_serves_every_depth(spark, small_dir):
+    df = _res(spark, small_dir)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    built = final.count("+- BroadcastExchange")
+    reused = final.count("+- ReusedExchange")
+    assert built == 1 and reused >= 1
+
+
 def test_count_is_partially_aggregated(spark, small_dir):
     plan = _plan(RP.period_counts(_res(spark, small_dir), ["domain"], "month"))
     assert plan.count("HashAggregate") >= 2
