@@ -151,3 +151,26 @@ def top_per_key(res: DataFrame, key: str, item: str, n: int) -> DataFrame:
     """``key, rank, item, count``: each key's ``n`` items with the most resolutions together."""
     ranked = RP.rank_within(RP.count_by(res, key, item), [key], item, n)
     return ranked.select(key, F.col("rank").cast("int").alias("rank"), item, "count")
+
+
+def doi_prefix(doi):
+    """The registrant prefix of a DOI: the text before its first ``/`` (whole when it has none)."""
+    return F.substring_index(doi, "/", 1)
+
+
+def doi_prefix_report(res: DataFrame, period: str = "month") -> DataFrame:
+    """``prefix, period, count``: resolutions per DOI prefix, the publisher-level view."""
+    return RP.period_counts(res.withColumn("prefix", doi_prefix(F.col("doi"))), ["prefix"], period)
+
+
+def new_domains_by_month(res: DataFrame) -> DataFrame:
+    """``domain, month, count``: each domain in the month of its first resolution.
+
+    Counted once per domain and month, then the earliest month per domain is
+    kept with a grouped ``min_by``, so no domain's rows are gathered together.
+    """
+    monthly = RP.count_by(res.withColumn("month", F.trunc("date", "month")), "domain", "month")
+    first = monthly.groupBy("domain").agg(
+        F.min("month").alias("month"), F.min_by("count", "month").alias("count")
+    )
+    return first

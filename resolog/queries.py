@@ -348,6 +348,16 @@ def top_dois_per_domain(spark, data_dir):
     return AN.top_per_key(resolutions(spark, data_dir), "domain", "doi", 10)
 
 
+def doi_prefix_report(spark, data_dir):
+    """Resolutions per DOI prefix (the registrant part) and month."""
+    return AN.doi_prefix_report(resolutions(spark, data_dir))
+
+
+def new_domains_by_month(spark, data_dir):
+    """Each referring domain in the month it first appeared, with that month's count."""
+    return AN.new_domains_by_month(resolutions(spark, data_dir))
+
+
 def domain_report_new_york(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domain task per day in zone America/New_York, written to ``domain-day``."""
     first, last = _range()
@@ -513,6 +523,10 @@ SELECT {label} AS period,
        count(*) FILTER (WHERE domain_name = 'ip-address' AND suffix = '') AS ip_address,
        count(*) FILTER (WHERE NOT (domain_name IN ('no-reffer', 'local-file', 'malformed', 'ip-address') AND suffix = '')) AS hosts
 FROM res GROUP BY 1"""
+DOI_PREFIX_SQL = "SELECT split_part(doi, '/', 1) AS prefix, {label} AS period, count(*) AS count FROM res GROUP BY ALL"
+NEW_DOMAINS_SQL = """
+WITH m AS (SELECT domain, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS count FROM res GROUP BY ALL)
+SELECT domain, min(month) AS month, arg_min(count, month) AS count FROM m GROUP BY domain"""
 REPEATED_LINES_SQL = "SELECT log_file, value, count(*) AS copies FROM log_lines GROUP BY ALL HAVING count(*) >= 2"
 SUFFIX_SET_SQL = """
 SELECT DISTINCT array_to_string(labels[k:], '.') AS suffix, CAST(len(labels) - k + 1 AS INTEGER) AS labels
@@ -684,6 +698,8 @@ def reference_sql(name: str) -> str:
         ),
         "distinct_dois_by_month": DISTINCTS_PER_MONTH_SQL.format(label=month),
         "referrer_classes_by_month": REFERRER_CLASSES_SQL.format(label=month),
+        "doi_prefix_report": DOI_PREFIX_SQL.format(label=month),
+        "new_domains_by_month": NEW_DOMAINS_SQL,
     }
     if name in simple:
         return _with_resolutions(simple[name])
@@ -700,4 +716,5 @@ REFERENCE_SQL_QUERIES = (
     + ["domain_counts_all_periods", "distinct_dois_by_month", "referrer_classes_by_month", "repeated_lines_by_file"]
     + ["suffix_set", "select_log_files", "parse_log_lines", "parse_timestamps", "rejected_lines"]
     + ["line_quality_by_file", "spilled_rows_by_file", "validate_job_options", "task_plan"]
+    + ["doi_prefix_report", "new_domains_by_month"]
 )
