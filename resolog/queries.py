@@ -467,6 +467,8 @@ def robot_traffic_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESOLUTIONS_SQL_FILE = "resolutions.sql"
 ANNOTATED_LINES_SQL_FILE = "annotated_lines.sql"
+REFERRER_CLASSES_SQL_FILE = "referrer_classes.sql"
+HOST_SPLITS_SQL_FILE = "host_splits.sql"
 
 _PERIOD_LABEL = {
     "year": "CAST(year(date) AS VARCHAR)",
@@ -633,8 +635,16 @@ def _with_annotated(body: str) -> str:
     return _with([("ann", _sql_file(ANNOTATED_LINES_SQL_FILE))], body)
 
 
+def _referrer_ctes() -> list[tuple[str, str]]:
+    return [
+        ("ann", _sql_file(ANNOTATED_LINES_SQL_FILE)),
+        ("refclass", _sql_file(REFERRER_CLASSES_SQL_FILE)),
+        ("hostsplit", _sql_file(HOST_SPLITS_SQL_FILE)),
+    ]
+
+
 def _with_resolutions(body: str) -> str:
-    return _with([("ann", _sql_file(ANNOTATED_LINES_SQL_FILE)), ("res", _sql_file(RESOLUTIONS_SQL_FILE))], body)
+    return _with(_referrer_ctes() + [("res", _sql_file(RESOLUTIONS_SQL_FILE))], body)
 
 
 def reference_sql(name: str) -> str:
@@ -657,6 +667,10 @@ def reference_sql(name: str) -> str:
     }
     if name in line_level:
         return _with_annotated(line_level[name])
+    if name == "classify_referrers":
+        return _with(_referrer_ctes()[:2], "SELECT * FROM refclass")
+    if name == "split_hosts":
+        return _with(_referrer_ctes(), "SELECT * FROM hostsplit")
     grains = {"": "month", "_daily": "day", "_yearly": "year"}
     for task, keys in _KEYS.items():
         for ending, period in grains.items():
@@ -716,5 +730,5 @@ REFERENCE_SQL_QUERIES = (
     + ["domain_counts_all_periods", "distinct_dois_by_month", "referrer_classes_by_month", "repeated_lines_by_file"]
     + ["suffix_set", "select_log_files", "parse_log_lines", "parse_timestamps", "rejected_lines"]
     + ["line_quality_by_file", "spilled_rows_by_file", "validate_job_options", "task_plan"]
-    + ["doi_prefix_report", "new_domains_by_month"]
+    + ["doi_prefix_report", "new_domains_by_month", "classify_referrers", "split_hosts"]
 )
