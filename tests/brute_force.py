@@ -173,7 +173,8 @@ def split_host(host: str, suffixes: set[str]) -> tuple[str, str, str]:
     return ".".join(rest[:-1]), rest[-1], suffix
 
 
-def resolutions(rows, rules, first: dt.date, last_exclusive: dt.date, with_file: bool = False):
+def resolutions(rows, rules, first: dt.date, last_exclusive: dt.date, with_file: bool = False, zone=None):
+    """Rows of the rules' reading; days in UTC, or in ``zone`` (a tzinfo) when given."""
     sfx = suffix_set(rules)
     out = []
     for log_file, value in rows:
@@ -183,7 +184,11 @@ def resolutions(rows, rules, first: dt.date, last_exclusive: dt.date, with_file:
         ms = parse_time(fields[2])
         if ms is None:
             continue
-        day = dt.date(1970, 1, 1) + dt.timedelta(days=ms // 86_400_000)
+        if zone is None:
+            day = dt.date(1970, 1, 1) + dt.timedelta(days=ms // 86_400_000)
+        else:
+            instant = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=ms)
+            day = instant.astimezone(zone).date()
         if not (first <= day < last_exclusive):
             continue
         cls, host = classify(fields[8])
