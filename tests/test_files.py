@@ -148,3 +148,15 @@ def test_export_sorted_positions(spark, tmp_path):
     assert len(parts) == 1
     with open(os.path.join(one, parts[0]), encoding="utf-8") as f:
         assert f.read().split("\n")[:-1] == expected
+
+
+def test_command_line_job(spark, logdir, tmp_path):
+    from resolog.__main__ import main
+
+    rules = tmp_path / "rules.txt"
+    rules.write_text("com\n// comment\nco.uk\n", encoding="utf-8")
+    out = str(tmp_path / "cli")
+    args = ["--inputdir", logdir, "--outputdir", out, "--startdate", "2012-10", "--enddate", "2012-10"]
+    assert main(args + ["--tasks", "domain,status", "--rules", str(rules)]) == 0
+    assert [json.loads(v) for v in _read_dir(spark, f"{out}/domain-month")] == [["google.com", "2012-10", 4]]
+    assert [json.loads(v) for v in _read_dir(spark, f"{out}/status-month")] == [["200", "2012-10", 4]]
