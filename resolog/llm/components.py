@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from resolog.llm.storage import saved
+
 
 def _order(turn: int, node: str) -> Column:
     return F.struct(F.xxhash64(F.lit(turn), node).alias("h"), F.col(node).alias("id"))
@@ -18,11 +20,11 @@ def connected_components(edges: DataFrame, most_rounds: int = 60) -> DataFrame:
     and edges are renamed likewise; connected nodes stay connected and the number
     of names shrinks by a constant factor, whatever the shape. Rows with a null,
     self-links and repeated edges are harmless. Each round's tables are
-    checkpointed, so a lost executor costs one read.
+    written out, so a lost executor costs one read.
     """
     edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b")
-    names = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("name", F.col("node")).checkpoint()
-    left = edges.where("a <> b").distinct().checkpoint()
+    names = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("name", F.col("node")).transform(saved)
+    left = edges.where("a <> b").distinct().transform(saved)
     for turn in range(most_rounds):
         if left.isEmpty():
             break
@@ -31,12 +33,12 @@ def connected_components(edges: DataFrame, most_rounds: int = 60) -> DataFrame:
             both.groupBy("a")
             .agg(F.min(_order(turn, "b")).alias("other"))
             .select(F.col("a").alias("old"), F.least(F.col("other"), _order(turn, "a"))["id"].alias("new"))
-            .checkpoint()
+            .transform(saved)
         )
         names = (
             names.join(firsts, names["name"] == firsts["old"], "left")
             .select("node", F.coalesce("new", "name").alias("name"))
-            .checkpoint()
+            .transform(saved)
         )
         left = (
             left.join(firsts, left["a"] == firsts["old"])
@@ -45,7 +47,7 @@ def connected_components(edges: DataFrame, most_rounds: int = 60) -> DataFrame:
             .select("a", F.col("new_b").alias("b"))
             .where("a <> b")
             .distinct()
-            .checkpoint()
+            .transform(saved)
         )
     else:
         raise RuntimeError(f"components did not settle in {most_rounds} rounds")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resolog.llm.components import connected_components
+from resolog.llm.storage import saved
 
 #: Vectors in a shard, about; larger clusters are dealt over several shards.
 SHARD_VECTORS = 1_000
@@ -227,17 +228,17 @@ def near_duplicate_vectors(
         rows.where("used")
         .groupBy("label", "look")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v"))
-        .checkpoint()
+        .transform(saved)
     )
     shape = "id bigint, label bigint, copies bigint, v array<double>"
-    vectors = distinct.select("id", "label", "copies", "v").mapInPandas(normalise, shape).checkpoint()
+    vectors = distinct.select("id", "label", "copies", "v").mapInPandas(normalise, shape).transform(saved)
     shared = spark.sparkContext.broadcast(_centroids(vectors))
-    placed = vectors.mapInPandas(_assigner(shared), f"{shape}, cluster int, home boolean").checkpoint()
+    placed = vectors.mapInPandas(_assigner(shared), f"{shape}, cluster int, home boolean").transform(saved)
 
     cluster = ["label", "cluster"]
     parts = placed.groupBy(*cluster).agg(F.ceil(F.count("*") / (2.5 * SHARD_VECTORS)).cast("int").alias("parts"))
     deal = lambda salt: F.pmod(F.xxhash64(F.lit(salt), "id"), F.col("parts")).cast("int")
-    dealt = placed.join(parts, cluster).withColumn("part", deal("node")).checkpoint()
+    dealt = placed.join(parts, cluster).withColumn("part", deal("node")).transform(saved)
     united = (
         dealt.groupBy(*cluster, "part")
         .applyInPandas(_build, "id bigint, near array<bigint>")
@@ -251,7 +252,7 @@ def near_duplicate_vectors(
     asked = asked.toDF(*asked.columns)  # columns of its own, apart from those of ``nodes``
     block = [*cluster, "part", "asked"]
     found = (
-        nodes.groupBy(*block).cogroup(asked.groupBy(*block)).applyInPandas(_search_shard(least), "a bigint, b bigint, links bigint").checkpoint()
+        nodes.groupBy(*block).cogroup(asked.groupBy(*block)).applyInPandas(_search_shard(least), "a bigint, b bigint, links bigint").transform(saved)
     )
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found).withColumnRenamed("node", "id")

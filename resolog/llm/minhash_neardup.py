@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from resolog.llm.batches import text_slices
 from resolog.llm.components import connected_components
+from resolog.llm.storage import saved
 
 SHINGLE_WORDS = 5
 BANDS = 25
@@ -214,31 +215,31 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
     signed = (
         plain.withColumn("digest", F.unhex(F.md5("text")))
         .mapInArrow(sign, "id bigint, digest binary, size bigint, bands array<bigint>")
-        .checkpoint()
+        .transform(saved)
     )
     worded = signed.where("size > 0")
     copies = worded.groupBy("digest").agg(
         F.min("id").alias("rep"), F.count("*").alias("n_copies"), F.first("size").alias("size"), F.first("bands").alias("bands")
-    ).checkpoint()
+    ).transform(saved)
 
     entries = copies.select("rep", "size", F.explode("bands").alias("bucket"))
     order = F.struct(F.xxhash64("bucket", "rep").alias("draw"), F.col("rep").alias("id"))
     leaders = entries.groupBy("bucket").agg(F.min(order)["id"].alias("leader"), F.count("*").alias("members")).where("members > 1")
-    members = entries.join(leaders.drop("members"), "bucket").checkpoint()
+    members = entries.join(leaders.drop("members"), "bucket").transform(saved)
     compared = (
         members.where("rep <> leader")
         .select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b"))
         .distinct()
-        .checkpoint()
+        .transform(saved)
     )
-    links = _verified(compared, plain, threshold).checkpoint()
+    links = _verified(compared, plain, threshold).transform(saved)
     groups = connected_components(links)
 
     # Buckets that still hold several groups: compare all that is outside the largest group.
     placed = (
         members.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
         .select("bucket", "rep", "size", F.coalesce("component_id", "rep").alias("grp"))
-        .checkpoint()
+        .transform(saved)
     )
     by_group = placed.groupBy("bucket", "grp").agg(F.count("*").alias("n"))
     mixed = (
@@ -257,7 +258,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
         .distinct()
         .join(compared, ["a", "b"], "left_anti")
     )
-    links = links.union(_verified(rest, plain, threshold)).checkpoint()
+    links = links.union(_verified(rest, plain, threshold)).transform(saved)
     classes = connected_components(links).withColumnRenamed("node", "rep")
     named = copies.join(classes, "rep", "left").select("digest", "n_copies", F.coalesce("component_id", "rep").alias("class_id"))
     found = signed.join(named, "digest", "left")

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from resolog.llm.storage import saved
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Largest gap, in words, that the dynamic programme works on.
 TABLE_WORDS = 1 << 16
@@ -104,22 +106,22 @@ def mix_sources(
     same mix. Input columns with the names of added ones are replaced.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint")
-    keyed = docs.select(F.col(source_col).alias("source"), size.alias("size"), F.xxhash64(F.lit(seed), id_col).alias("draw")).checkpoint()
-    lengths = keyed.groupBy("source", "size").agg(F.count("*").alias("n")).checkpoint()
+    keyed = docs.select(F.col(source_col).alias("source"), size.alias("size"), F.xxhash64(F.lit(seed), id_col).alias("draw")).transform(saved)
+    lengths = keyed.groupBy("source", "size").agg(F.count("*").alias("n")).transform(saved)
     sizes = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = source_targets(sizes, weights, most_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("bigint")
-    budgets = targets.withColumn("whole", whole).withColumn("rest", rest).checkpoint()
+    budgets = targets.withColumn("whole", whole).withColumn("rest", rest).transform(saved)
 
     fitted = (
         lengths.join(budgets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         .select("source", "size", "n", "rest")
         .groupBy("source")
         .applyInPandas(_fit_source, "source string, size bigint, picks bigint")
-        .checkpoint()
+        .transform(saved)
     )
-    last = _last_draws(keyed, fitted.where("picks > 0 and size > 0")).checkpoint()
+    last = _last_draws(keyed, fitted.where("picks > 0 and size > 0")).transform(saved)
     return _apply(docs, size, F.xxhash64(F.lit(seed), id_col), F.col(source_col), budgets, last)
 
 

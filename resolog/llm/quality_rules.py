@@ -20,6 +20,8 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from resolog.llm.storage import saved
+
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
@@ -179,7 +181,7 @@ def judge_quality(docs: DataFrame, least_probability: float = 0.5, id_col: str =
     judged = (
         measured.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | repeated)
         .withColumns({f"vote_{r}": v for r, v in votes.items()})
-        .checkpoint()
+        .transform(saved)
     )
     # At most three to the power of the number of rules, however large the corpus.
     counts = judged.where(~F.col("base_failed")).groupBy(*rules).count().orderBy(*rules).collect()

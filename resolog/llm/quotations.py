@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resolog.llm.batches import text_slices
+from resolog.llm.storage import saved
 
 MARK = re.compile(r"[ \t]*>[ \t]?")
 #: Lines that announce a quotation in English, German, French and Spanish mail.
@@ -98,12 +99,12 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
             yield pa.RecordBatch.from_arrays([batch["id"], *arrays], ["id", "own_text", "written", "quoted"])
 
     plain = messages.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    parsed = plain.mapInArrow(run, PARSED).checkpoint()
+    parsed = plain.mapInArrow(run, PARSED).transform(saved)
     origins = parsed.select("id", F.explode("written").alias("digest")).groupBy("digest").agg(F.min("id").alias("origin"))
     asked = parsed.select("id", F.explode("quoted").alias("q")).select("id", "q.*").distinct()
     known = asked.join(origins, "digest").where("origin < id")
     nearest = F.min(F.when(F.col("level") == 1, F.struct("rank", "origin")))["origin"]
-    linked = known.groupBy("id").agg(nearest.alias("parent_id"), F.count(F.when(F.col("rank") > 0, 1)).alias("n_linked")).checkpoint()
+    linked = known.groupBy("id").agg(nearest.alias("parent_id"), F.count(F.when(F.col("rank") > 0, 1)).alias("n_linked")).transform(saved)
     threads = _threads(linked.where("parent_id is not null").select("id", "parent_id"))
     return (
         parsed.select("id", "own_text", F.size(F.filter("quoted", lambda q: q["rank"] > 0)).cast("bigint").alias("n_quoted"))
@@ -124,7 +125,7 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
 
 def _threads(replies: DataFrame) -> DataFrame:
     """Root and depth of every reply; each round doubles the distance looked up."""
-    at = replies.select("id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")).checkpoint()
+    at = replies.select("id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")).transform(saved)
     while True:
         above = at.select(F.col("id").alias("up"), F.col("root").alias("up_root"), F.col("depth").alias("up_depth"))
         joined = at.join(above, F.col("root") == F.col("up"), "left")
@@ -133,7 +134,7 @@ def _threads(replies: DataFrame) -> DataFrame:
             F.coalesce("up_root", "root").alias("root"),
             (F.col("depth") + F.coalesce("up_depth", F.lit(0))).alias("depth"),
             F.col("up").isNotNull().alias("moved"),
-        ).checkpoint()
+        ).transform(saved)
         at = moved.drop("moved")
         if moved.where("moved").isEmpty():
             return at

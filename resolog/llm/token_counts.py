@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resolog.llm.batches import text_slices
+from resolog.llm.storage import saved
 
 CACHE_SCHEMA = "content_digest binary, tokenizer_digest string, n_tokens bigint"
 #: Distinct words that a task remembers before it starts afresh.
@@ -90,7 +91,7 @@ def count_tokens(docs: DataFrame, cache_path: str, tokenizer_path: str | None =
     text = F.col(text_col)
     keyed = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"), content_digest(text).alias("content_digest")
-    ).checkpoint()
+    ).transform(saved)
     stored = read_cache(spark, cache_path).where(F.col("tokenizer_digest") == version)
     missing = keyed.groupBy("content_digest").agg(F.min("doc_id").alias("doc_id")).join(stored, "content_digest", "left_anti")
 
