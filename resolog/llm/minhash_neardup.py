@@ -32,6 +32,7 @@ SHINGLE_WORDS = 5
 BANDS = 25
 BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
+SKETCH_WORDS = -(-REGISTERS // 16)
 #: Longest piece of text hashed at once.
 PIECE_BYTES = 4 << 20
 
@@ -154,6 +155,14 @@ def signatures(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts
     return out.reshape(texts, registers)
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """Four bits of every register, packed; half the bits of registers that differ will differ."""
+    padded = np.zeros((len(signature), SKETCH_WORDS * 16), U)
+    padded[:, :REGISTERS] = signature & U(0xF)
+    places = U(4) * np.arange(16, dtype=U)
+    return (padded.reshape(-1, SKETCH_WORDS, 16) << places).sum(axis=2, dtype=U).view(np.int64)
+
+
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One bucket key per band and text."""
     texts = len(signature)
@@ -206,20 +215,23 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
         for batch in text_slices(batches, "text", 2 << 20):
             texts = [t or b"" for t in batch["text"].to_pylist()]
             owner, hashes, weights = shingle_weights(texts)
-            keys = band_keys(signatures(owner, hashes, weights, len(texts)))
+            signature = signatures(owner, hashes, weights, len(texts))
+            keys = band_keys(signature)
             size = np.bincount(owner, weights, minlength=len(texts)).astype(np.int64)
             ends = np.concatenate([[0], np.cumsum(np.where(size > 0, BANDS, 0))]).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[size > 0].ravel()))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["digest"], pa.array(size), bands], ["id", "digest", "size", "bands"])
+            sketch = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * SKETCH_WORDS, pa.array(sketches(signature).ravel()))
+            columns = {"id": batch["id"], "digest": batch["digest"], "size": pa.array(size), "bands": bands, "sketch": sketch}
+            yield pa.RecordBatch.from_pydict(columns)
 
     signed = (
         plain.withColumn("digest", F.unhex(F.md5("text")))
-        .mapInArrow(sign, "id bigint, digest binary, size bigint, bands array<bigint>")
+        .mapInArrow(sign, "id bigint, digest binary, size bigint, bands array<bigint>, sketch array<bigint>")
         .transform(saved)
     )
     worded = signed.where("size > 0")
     copies = worded.groupBy("digest").agg(
-        F.min("id").alias("rep"), F.count("*").alias("n_copies"), F.first("size").alias("size"), F.first("bands").alias("bands")
+        F.min("id").alias("rep"), F.count("*").alias("n_copies"), *(F.first(c).alias(c) for c in ("size", "bands", "sketch"))
     ).transform(saved)
 
     entries = copies.select("rep", "size", F.explode("bands").alias("bucket"))
@@ -248,9 +260,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
         .where("groups > 1")
         .select("bucket", "main")
     )
-    open_rows = placed.join(mixed, "bucket")
-    outside = open_rows.where("grp <> main").select("bucket", F.col("rep").alias("x"), F.col("size").alias("x_size"), F.col("grp").alias("x_grp"))
-    apart = (F.col("x_grp") != F.col("grp")) & (F.least("size", "x_size") >= threshold * F.greatest("size", "x_size"))
+    open_rows = placed.join(mixed, "bucket").join(copies.select("rep", "sketch"), "rep").transform(saved)
+    outside = open_rows.where("grp <> main").select(
+        "bucket", F.col("rep").alias("x"), F.col("size").alias("x_size"), F.col("grp").alias("x_grp"), F.col("sketch").alias("x_sketch")
+    )
+    # Sizes bound the similarity; registers that differ estimate it, and four standard errors are allowed for.
+    sized = F.least("size", "x_size") >= threshold * F.greatest("size", "x_size")
+    differing = sum((F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("x_sketch")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
+    changed = REGISTERS * (1 - threshold)
+    apart = (F.col("x_grp") != F.col("grp")) & sized & (differing <= 2 * changed + 4 * (changed + 4 * changed * threshold) ** 0.5)
     rest = (
         outside.join(open_rows, "bucket")
         .where(apart & ((F.col("grp") == F.col("main")) | (F.col("x") < F.col("rep"))))
