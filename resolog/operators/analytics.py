@@ -3,8 +3,8 @@
 Design notes for large inputs:
 
 * per-period totals are aggregated to one row per period and joined back; the
-  number of periods is bounded by the month range, so that side is broadcast
-  only when its bound is small, instead of windowing every row of a period
+  number of periods is bounded by the month range, so that side stays small,
+  instead of windowing every row of a period
   into one task;
 * two-level aggregates (first per domain and month, then per domain) replace
   mixed distinct aggregates, keeping every phase partially aggregated;
@@ -23,16 +23,6 @@ from resolog.functions import periods as P
 from resolog.functions import referrers as R
 from resolog.operators import reports as RP
 
-# Periods below this bound are broadcast when joined back to their rows.
-MAX_BROADCAST_PERIODS = 100_000
-
-
-def _join_totals(counts: DataFrame, totals: DataFrame, on: str, bound: int | None) -> DataFrame:
-    if bound is not None and bound <= MAX_BROADCAST_PERIODS:
-        totals = F.broadcast(totals)
-    return counts.join(totals, on)
-
-
 def suffix_report(res: DataFrame, period: str = "month") -> DataFrame:
     """``suffix, period, count``; sentinels and unknown suffixes count under ''."""
     return RP.period_counts(res, ["suffix"], period)
@@ -82,8 +72,7 @@ def status_share_by_month(
     """``status, period, count, total, share`` per month."""
     counts = RP.count_by(RP.with_bucket(RP.with_status(res), "month"), "status", "_bucket")
     totals = RP.sum_counts(counts, "_bucket").withColumnRenamed("count", "total")
-    bound = P.period_count_bound(first_month, last_month, "month") if first_month and last_month else None
-    joined = _join_totals(counts, totals, "_bucket", bound)
+    joined = counts.join(totals, "_bucket")
     return joined.select(
         "status",
         RP.labelled(joined, "month"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from resolog.functions import lines as L
 from resolog.functions import timestamps as T
-from resolog.sources.logs import spread_small_input
 
 LAYOUT = "layout"
 TIMESTAMP = "timestamp"
@@ -50,7 +49,7 @@ def annotate_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
         L.referrer(line).alias("referrer"),
     ]
     names = ["log_file", "value", "layout_ok", "client", "time_text", "doi", "status", "referrer"]
-    df = spread_small_input(lines).select("log_file", "value", _explode_once(L.line_parts(F.col("value")), "_line"))
+    df = lines.select("log_file", "value", _explode_once(L.line_parts(F.col("value")), "_line"))
     df = df.select(*fields, _explode_once(T.timestamp_parts(L.time_text(line)), "_tp"))
     df = df.select(*names, _explode_once(T.numeric_parts(F.col("_tp")), "_ts"))
     epoch = F.when(F.col("layout_ok"), T.epoch_millis(F.col("_ts")))
@@ -73,7 +72,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
     Lines are not deduplicated; repeats stay.
     """
-    df = _once(spread_small_input(lines).select("log_file", "value"), L.line_parts(F.col("value")), "_line")
+    df = _once(lines.select("log_file", "value"), L.line_parts(F.col("value")), "_line")
     line = F.col("_line")
     return df.filter(L.parts_ok(line)).select(
         "log_file",

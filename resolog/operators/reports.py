@@ -100,17 +100,14 @@ def nest_top(
     is listed; one with no qualifying item gets an empty list. Each collected
     list holds at most ``n`` entries, so no group grows with the data.
     """
-    ranked = rank_within(period_counts_by_bucket, ["_bucket"], item, n, threshold)
+    # The threshold comes last: every period keeps its list, and the counts are read once.
+    ranked = rank_within(period_counts_by_bucket, ["_bucket"], item, n)
     lists = ranked.groupBy("_bucket").agg(
         F.sort_array(F.collect_list(F.struct("rank", F.col(item), F.col("count")))).alias("_ranked")
     )
-    periods = period_counts_by_bucket.select("_bucket").distinct()
-    empty = F.array().cast(f"array<struct<{item}:string,count:bigint>>")
-    top = F.coalesce(
-        F.transform(F.col("_ranked"), lambda e: F.struct(e[item].alias(item), e["count"].alias("count"))), empty
-    )
-    joined = periods.join(lists, "_bucket", "left")
-    return joined.select(labelled(joined, period), top.alias("top"))
+    above = F.col("_ranked") if threshold is None else F.filter("_ranked", lambda e: e["count"] > threshold)
+    top = F.transform(above, lambda e: F.struct(e[item].alias(item), e["count"].alias("count")))
+    return lists.select(labelled(lists, period), top.alias("top"))
 
 
 def top_domains_nested(res: DataFrame, period: str, n: int = TOP_N, threshold: int = TOP_THRESHOLD) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from resolog.operators import reports as RP
 
 MAX_PER_HOUR = 100
-MAX_BROADCAST_FLAGGED = 1_000_000
 
 
 def with_hour(res: DataFrame) -> DataFrame:
@@ -35,16 +34,9 @@ def robot_hours(res: DataFrame, max_per_hour: int = MAX_PER_HOUR) -> DataFrame:
     return counted.filter(F.col("requests") > max_per_hour)
 
 
-def exclude_robots(
-    res: DataFrame, max_per_hour: int = MAX_PER_HOUR, max_broadcast: int = MAX_BROADCAST_FLAGGED
-) -> DataFrame:
+def exclude_robots(res: DataFrame, max_per_hour: int = MAX_PER_HOUR) -> DataFrame:
     """Resolutions (with ``client`` and ``epoch_ms``) minus robot client-hours."""
     flagged = robot_hours(res, max_per_hour).select("client", "_hour")
-    size = flagged.count()
-    if size == 0:
-        return res
-    if size <= max_broadcast:
-        flagged = F.broadcast(flagged)
     return with_hour(res).join(flagged, ["client", "_hour"], "left_anti").drop("_hour")
 
 

@@ -3,7 +3,8 @@
 Steps:
 
 1. check the options; unknown tasks fail before any work;
-2. skip reports whose directory is already committed (``_SUCCESS``), so a run
+2. skip reports already committed (``_SUCCESS``) by a run with the same options
+   and inputs, so a run
    that stopped part-way finishes without touching finished reports, and a
    partial directory is rewritten through Spark's commit protocol;
 3. parse the padded month window once and write the resolutions as a Parquet
@@ -18,6 +19,7 @@ Steps:
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import logging
 
 from pyspark import StorageLevel
@@ -29,7 +31,7 @@ from resolog.operators import reports as RP
 from resolog.operators.resolutions import RESOLUTION_COLUMNS, build_resolutions
 from resolog.plans.tasks import directories, parse_tasks, spec_for
 from resolog.session import fresh_dir
-from resolog.sinks.reports import is_complete, write_report
+from resolog.sinks.reports import exists, is_complete, touch, write_report
 from resolog.sources.logs import window_lines
 
 log = logging.getLogger("resolog")
@@ -43,7 +45,22 @@ def write_resolutions_table(res: DataFrame, path: str) -> None:
 
 
 def read_resolutions_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RESOLUTION_COLUMNS)
+    """Written resolutions; the stated schema also reads a table without any row."""
+    schema = ", ".join(f"{c} {'date' if c == 'date' else 'string'}" for c in RESOLUTION_COLUMNS)
+    return spark.read.schema(f"{schema}, month string").parquet(path).select(*RESOLUTION_COLUMNS)
+
+
+def run_mark(lines: DataFrame, suffixes: DataFrame, *options: object) -> str:
+    """Name of a marker file that tells runs with other options or inputs apart.
+
+    Inputs count by the names of their files, the number of lines in each, and
+    the suffix rules.
+    """
+    parts = []
+    for df, column in ((lines, "log_file"), (suffixes, suffixes.columns[0])):
+        row = df.agg(F.count("*"), F.sum(F.xxhash64(column).cast("decimal(38,0)"))).first()
+        parts += [row[0], row[1]]
+    return "_RUN-" + hashlib.sha256(repr([*parts, *map(str, options)]).encode()).hexdigest()[:24]
 
 
 def _period_report(name: str, res: DataFrame, period: str, domain_base, doi_base) -> DataFrame:
@@ -91,7 +108,12 @@ def run_reports(
     P.check_period(period)
     wanted = parse_tasks(tasks)
     base = outputdir.rstrip("/")
-    todo = [d for d in directories(wanted, period) if not is_complete(spark, f"{base}/{d}")]
+    mark = run_mark(window_lines(lines, first_month, last_month), suffixes, first_month, last_month, zone)
+
+    def is_current(path: str) -> bool:
+        return is_complete(spark, path) and exists(spark, f"{path}/{mark}")
+
+    todo = [d for d in directories(wanted, period) if not is_current(f"{base}/{d}")]
     done = [d for d in directories(wanted, period) if d not in todo]
     if not todo:
         return {"written": [], "skipped": done, "dropped": {}}
@@ -127,6 +149,7 @@ def run_reports(
             else:
                 report = _period_report(name, res, period, domain_base, doi_base)
             write_report(report, spec_for(name), f"{base}/{name}")
+            touch(spark, f"{base}/{name}/{mark}")
     finally:
         for df in cached.values():
             df.unpersist()

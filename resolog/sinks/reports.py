@@ -86,6 +86,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that hold a committed Spark output."""
+    fs, hpath = _fs_and_path(spark, f"{pattern}/_SUCCESS")
+    return [str(s.getPath().getParent().toString()) for s in fs.globStatus(hpath) or []]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, hpath = _fs_and_path(spark, path)

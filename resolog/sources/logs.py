@@ -63,25 +63,11 @@ def padded_window(first_month: _dt.date, last_month: _dt.date) -> tuple[_dt.date
 def in_file_window(name: Column, first_month: _dt.date, last_month: _dt.date) -> Column:
     """Access file whose name month lies in the padded window (integer compare)."""
     lo, hi = padded_window(first_month, last_month)
-    yyyymm = _name_yyyymm(name)
-    return name.startswith("access") & yyyymm.between(lo.year * 100 + lo.month, hi.year * 100 + hi.month)
-
-
-def spread_small_input(lines: DataFrame) -> DataFrame:
-    """Spread a batch input read as fewer partitions than the cluster has cores.
-
-    A file with a single row group is one split, so all its lines would be
-    parsed by one task. Large inputs come as many splits and pass unchanged,
-    so this adds a shuffle only where the data is small.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        # Hashing the line spreads rows without the sort a round-robin
-        # repartition performs first.
-        return lines.repartition(cores, F.xxhash64("log_file", "value"))
-    return lines
+    low, high = lo.strftime("%Y%m"), hi.strftime("%Y%m")
+    # Implied by the exact test below, and simple enough for the scan to skip row groups by.
+    usual = [(name >= f"access{mark}{low}") & (name < f"access{mark}{high}~") for mark in (".log.", "_log_")]
+    other = ~name.startswith("access.log.") & ~name.startswith("access_log_")
+    return name.startswith("access") & (usual[0] | usual[1] | other) & _name_yyyymm(name).between(int(low), int(high))
 
 
 def access_lines(lines: DataFrame) -> DataFrame:

@@ -33,10 +33,6 @@ def test_resolutions_plan(spark, small_dir):
     assert "Exchange hashpartitioning" not in fact_side
 
 
-def test_single_split_input_is_spread(spark, small_dir):
-    assert "hashpartitioning(xxhash64(log_file" in _plan(_res(spark, small_dir))
-
-
 def test_one_suffix_broadcast_serves_every_depth(spark, small_dir):
     df = _res(spark, small_dir)
     df.collect()
