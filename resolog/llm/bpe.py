@@ -32,47 +32,41 @@ from resolog.llm.batches import extended_batch, extended_schema, text_slices
 #: How byte-level tokenizers split text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers before it starts afresh.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 800_000
 
 
 @dataclass
 class TokenAutomaton:
     """Transition table, token labels and special tokens of one tokenizer.
 
-    ``state[t]`` is the state that token t leads to and ``arc[t]`` the arc class
-    by which it is entered; ``table`` holds one bit per (state, arc class).
+    ``table`` holds one row of bits per state, one bit per class of arcs. Token t
+    leads to the state whose row begins at byte ``leads[t]``, and may be entered
+    from a state if ``bit[t]`` is set in byte ``place[t]`` of that state's row.
+    ``endings`` has every byte string that some token ends with: the token's id
+    if it is one itself, else -1.
     """
 
-    token_ids: dict[bytes, int]
+    endings: dict[bytes, int]
     labels: list[bytes]
-    state: list[int]
-    arc: list[int]
+    leads: list[int]
+    place: list[int]
+    bit: list[int]
     table: bytes
-    row_bytes: int
-    longest: int
     specials: dict[str, int]
 
     def encode_word(self, word: bytes) -> list[int]:
-        ids, state, arc, table, width = self.token_ids, self.state, self.arc, self.table, self.row_bytes
-        reached, last, came = [0], [0], [0]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = ids.get(word[start:end])
-                if token is not None and reached[start] >= 0:
-                    a = arc[token]
-                    if a >= 0 and table[reached[start] * width + (a >> 3)] >> (7 - (a & 7)) & 1:
-                        reached.append(state[token])
-                        last.append(token)
-                        came.append(start)
-                        break
-            else:
-                # No token ends here: only for vocabularies that lack a byte.
-                reached.append(-1)
-                last.append(-1)
-                came.append(end)
+        endings, leads, place, bit, table = self.endings, self.leads, self.place, self.bit, self.table
+        size = len(word)
+        reached, last, came = [0] * (size + 1), [0] * (size + 1), [0] * (size + 1)
+        for end in range(1, size + 1):
+            for start in range(end - 1, -1, -1):
+                token = endings.get(word[start:end])
+                if token is None:  # no token ends with this, nor with anything longer
+                    raise ValueError(f"the vocabulary cannot spell {word!r}")
+                if token >= 0 and table[reached[start] + place[token]] & bit[token]:
+                    reached[end], last[end], came[end] = leads[token], token, start
+                    break
         out, end = [], len(word)
-        if reached[end] < 0:
-            raise ValueError(f"the vocabulary cannot spell {word!r}")
         while end:
             out.append(last[end])
             end = came[end]
@@ -139,8 +133,12 @@ def compile_merges(vocab: dict[str, int], merges: list[tuple[str, str]], special
         labels[i] = spelled.get(t, t.encode())
     for t, i in specials.items():
         labels[i] = t.encode()
-    ids = {b: vocab[t] for t, b in spelled.items()}
-    return TokenAutomaton(ids, labels, state, arc, packed.tobytes(), packed.shape[1], max(map(len, ids)), specials)
+    endings = {b[k:]: -1 for b in spelled.values() for k in range(len(b))}
+    endings |= {b: vocab[t] for t, b in spelled.items()}
+    leads = [max(0, s) * packed.shape[1] for s in state]
+    place = [max(0, a) >> 3 for a in arc]
+    bit = [0 if a < 0 else 128 >> (a & 7) for a in arc]  # tokens that no merge can make have no arc
+    return TokenAutomaton(endings, labels, leads, place, bit, packed.tobytes(), specials)
 
 
 def read_automaton(path: str) -> TokenAutomaton:
