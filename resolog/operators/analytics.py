@@ -163,3 +163,63 @@ def new_domains_by_month(res: DataFrame) -> DataFrame:
         F.min("month").alias("month"), F.min_by("count", "month").alias("count")
     )
     return first
+
+
+def merge_doi_spellings(res: DataFrame) -> DataFrame:
+    """``doi, spellings, main_spelling, count``: DOIs that differ only in letter case or an escaped slash.
+
+    ``doi`` is the common form; ``main_spelling`` is the most resolved one,
+    ties going to the first in code-point order.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    common = F.translate(F.regexp_replace("doi", "%2[Ff]", "/"), upper, upper.lower())
+    counts = RP.count_by(res, "doi").withColumn("_common", common)
+    merged = counts.groupBy("_common").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.min(F.struct(-F.col("count"), F.col("doi").alias("doi")))["doi"].alias("main_spelling"),
+        F.sum("count").alias("count"),
+    )
+    return merged.withColumnRenamed("_common", "doi")
+
+
+def referrer_class_by_status(res: DataFrame) -> DataFrame:
+    """``period, class, status, count, share``: how each referrer class splits over statuses per month."""
+    is_sentinel = F.col("domain_name").isin(*R.SENTINELS) & (F.col("suffix") == "")
+    classed = RP.with_status(res).withColumn("class", F.when(is_sentinel, F.col("domain_name")).otherwise(F.lit("host")))
+    counts = RP.count_by(RP.with_bucket(classed, "month"), "_bucket", "class", "status")
+    totals = RP.sum_counts(counts, "_bucket", "class").withColumnRenamed("count", "_total")
+    joined = counts.join(totals, ["_bucket", "class"])
+    return joined.select(
+        RP.labelled(joined, "month"), "class", "status", "count", (F.col("count") / F.col("_total")).alias("share")
+    )
+
+
+def doi_counts_without_repeats(res: DataFrame, gap_ms: int = 30_000) -> DataFrame:
+    """``doi, period, resolutions, count`` per month; ``count`` leaves out a client's quick repeats.
+
+    ``res`` also has ``client`` and ``epoch_ms``. A resolution is a repeat if the
+    same client asks for the same DOI again within ``gap_ms``. Time is cut into
+    slots of that length: only the last instant of a slot can count, and only
+    the next slot can hold its repeat, so plain aggregates by slot suffice and
+    no client's history is gathered in one task.
+    """
+    slot = F.floor(F.col("epoch_ms") / gap_ms)
+    slots = res.groupBy("client", "doi", F.trunc("date", "month").alias("date"), slot.alias("_slot")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("epoch_ms").alias("_first"), F.max("epoch_ms").alias("_last")
+    )
+    none = F.lit(None)
+    own = F.struct("_slot", "date", "_n", "_last", none.cast("bigint").alias("_next"))
+    before = F.struct(
+        (F.col("_slot") - 1).alias("_slot"),
+        none.cast("date").alias("date"),
+        none.cast("bigint").alias("_n"),
+        none.cast("bigint").alias("_last"),
+        F.col("_first").alias("_next"),
+    )
+    paired = slots.select("client", "doi", F.explode(F.array(own, before)).alias("_s")).select("client", "doi", "_s.*")
+    known = paired.groupBy("client", "doi", "_slot").agg(*(F.max(c).alias(c) for c in ("date", "_n", "_last", "_next")))
+    counts = F.col("_next").isNull() | (F.col("_next") - F.col("_last") > gap_ms)
+    monthly = RP.with_bucket(known.where("_n is not null"), "month").groupBy("doi", "_bucket").agg(
+        F.sum("_n").alias("resolutions"), F.count_if(counts).alias("count")
+    )
+    return monthly.select("doi", RP.labelled(monthly, "month"), "resolutions", "count")

@@ -7,6 +7,8 @@ listing, which has one row per file.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +65,26 @@ def repeated_lines_by_file(lines: DataFrame) -> DataFrame:
     """``log_file, value, copies`` for lines written two or more times in one file."""
     counted = lines.groupBy("log_file", "value").agg(F.count(F.lit(1)).alias("copies"))
     return counted.filter(F.col("copies") >= 2)
+
+
+def strict_run_check(lines: DataFrame, files: DataFrame, first_month: _dt.date, last_month: _dt.date) -> DataFrame:
+    """``month, files, unreadable, bad_file, outcome``: would a run over each single month fail?
+
+    Under the strict rule a month without a log file, or one unreadable
+    timestamp in its files or those of the months beside it, stops the run.
+    """
+    span = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("interval 1 month"))
+    months = files.sparkSession.range(1).select(F.explode(span).alias("month"))
+    listed = files.groupBy(file_month(F.col("file_name")).alias("month")).agg(F.count(F.lit(1)).alias("files"))
+    dated = lines.where(file_month(F.col("log_file")).isNotNull())
+    bad = annotate_lines(dated).where(F.col("layout_ok") & F.col("epoch_ms").isNull()).groupBy("log_file").count()
+    own = file_month(F.col("log_file"))
+    read_by = F.explode(F.array(*(F.add_months(own, k) for k in (-1, 0, 1))))
+    unreadable = (
+        bad.select("log_file", "count", read_by.alias("month"))
+        .groupBy("month")
+        .agg(F.sum("count").alias("unreadable"), F.min("log_file").alias("bad_file"))
+    )
+    checked = months.join(listed, "month", "left").join(unreadable, "month", "left").fillna(0, ["files", "unreadable"])
+    outcome = F.when(F.col("files") == 0, "no-logs").when(F.col("unreadable") > 0, "bad-timestamp").otherwise("ok")
+    return checked.select("month", "files", "unreadable", "bad_file", outcome.alias("outcome"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from resolog.functions import periods as P
 from resolog.operators import reports as RP
 from resolog.operators.resolutions import RESOLUTION_COLUMNS, build_resolutions
-from resolog.plans.tasks import directories, parse_tasks, spec_for
+from resolog.plans.tasks import ALL_TIME_REPORTS, directories, parse_tasks, spec_for
 from resolog.session import fresh_dir
 from resolog.sinks.reports import exists, is_complete, touch, write_report
 from resolog.sources.logs import window_lines
@@ -213,3 +213,29 @@ def write_single_report(
     dropped = dict(observation.get)
     log.info("%s read %s", task, dropped)
     return paths, dropped
+
+
+def run_all_time_reports(
+    spark: SparkSession,
+    lines: DataFrame,
+    suffixes: DataFrame,
+    first_month: _dt.date,
+    last_month: _dt.date,
+    outputdir: str,
+    zone: str = "UTC",
+) -> dict:
+    """Write the five counts over the whole month range, each to its own directory.
+
+    The logs are parsed once. Returns the dropped-line counts.
+    """
+    observation = Observation("dropped_lines")
+    window = window_lines(lines, first_month, last_month)
+    table = fresh_dir(spark, "resolutions")
+    write_resolutions_table(build_resolutions(window, suffixes, first_month, last_month, zone, observation), table)
+    res = read_resolutions_table(spark, table)
+    for name, spec in ALL_TIME_REPORTS.items():
+        keys = [column for column, _ in spec if column != "count"]
+        write_report(RP.all_time_counts(res, keys), spec, f"{outputdir.rstrip('/')}/{name}")
+    dropped = dict(observation.get)
+    log.info("all-time reports read %s", dropped)
+    return dropped

@@ -25,6 +25,7 @@ from resolog.operators import reports as RP
 from resolog.operators.hosts import split_hosts as _split_hosts
 from resolog.operators.resolutions import build_resolutions as _build, classify_referrer_column
 from resolog.plans.job import read_resolutions_table, run_reports as _run_reports
+from resolog.plans.job import run_all_time_reports as _run_all_time_reports
 from resolog.plans.job import write_resolutions_table, write_single_report
 from resolog.plans import options as OP
 from resolog.plans.tasks import ALL_TIME_REPORTS, TASK_ORDER, directories, spec_for
@@ -459,6 +460,44 @@ def robot_traffic_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return RB.human_domain_counts(res)
 
 
+def merge_doi_spellings(spark, data_dir):
+    """Resolutions per DOI with its spellings in the logs brought together."""
+    return AN.merge_doi_spellings(resolutions(spark, data_dir))
+
+
+def referrer_class_by_status(spark, data_dir):
+    """How each referrer class splits over statuses per month: do links or typed-in requests fail?"""
+    return AN.referrer_class_by_status(resolutions(spark, data_dir))
+
+
+def doi_report_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolutions per DOI and month, with and without a client's repeats within 30 seconds."""
+    first, last = _range()
+    lines = logs.window_lines(tables.log_lines(spark, data_dir), first, last)
+    res = _build(lines, _suffixes(spark, data_dir), first, last, ZONE, extra=("client", "epoch_ms"))
+    return AN.doi_counts_without_repeats(res)
+
+
+def strict_run_check(spark, data_dir):
+    """Months whose run would fail if a missing file or an unreadable timestamp stopped it."""
+    return QL.strict_run_check(tables.log_lines(spark, data_dir), tables.log_files(spark, data_dir), *_range())
+
+
+def run_all_time_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five all-time reports for 2012-10 to 2015-04, written, then read as ``report, doi, referrer, count``."""
+    out = fresh_dir(spark, "reports")
+    first, last = parse_month("2012-10"), parse_month("2015-04")
+    _run_all_time_reports(spark, tables.log_lines(spark, data_dir), _suffixes(spark, data_dir), first, last, out, ZONE)
+    frames = []
+    for name, spec in ALL_TIME_REPORTS.items():
+        keys = [column for column, _ in spec if column != "count"]
+        referrer = next((F.col(k) for k in keys if k != "doi"), F.lit(""))
+        doi = F.col("doi") if "doi" in keys else F.lit("")
+        report = read_report(spark, f"{out}/{name}", spec)
+        frames.append(report.select(F.lit(name).alias("report"), doi.alias("doi"), referrer.alias("referrer"), "count"))
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements over the raw tables (registered as views under their
