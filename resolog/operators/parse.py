@@ -9,7 +9,7 @@ so every step runs exactly once per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from resolog.functions import lines as L
@@ -67,13 +67,16 @@ def reject_reason(annotated: DataFrame):
     )
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
+def parse_log_lines(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Rows that fit the nine-field layout: ``log_file, time_text, doi, status, referrer``.
 
-    Lines are not deduplicated; repeats stay.
+    Lines are not deduplicated; repeats stay. With ``observation`` the first
+    action also counts the ``lines`` read and those dropped for a ``bad_layout``.
     """
     df = _once(lines.select("log_file", "value"), L.line_parts(F.col("value")), "_line")
     line = F.col("_line")
+    if observation is not None:
+        df = df.observe(observation, F.count(F.lit(1)).alias("lines"), F.count_if(~L.parts_ok(line)).alias("bad_layout"))
     return df.filter(L.parts_ok(line)).select(
         "log_file",
         L.time_text(line).alias("time_text"),

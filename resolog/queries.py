@@ -11,6 +11,7 @@ so the result is the written output itself.
 from __future__ import annotations
 
 import functools
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ from resolog.sinks.reports import read_report, write_report
 from resolog.sources import logs
 from resolog.sources.suffixes import suffix_set as _suffix_set
 
+log = logging.getLogger("resolog")
+
 FIRST_MONTH = "2012-09"
 LAST_MONTH = "2015-05"
 ZONE = "UTC"
@@ -92,7 +95,7 @@ def build_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     observation = Observation("dropped_lines")
     path = fresh_dir(spark, "resolutions")
     write_resolutions_table(resolutions(spark, data_dir, observation=observation), path)
-    observation.get
+    log.info("resolutions read %s", observation.get)
     return read_resolutions_table(spark, path)
 
 
@@ -232,7 +235,7 @@ def _all_time(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
     counts = RP.all_time_counts(resolutions(spark, data_dir, observation=observation), keys)
     path = f"{fresh_dir(spark, 'reports')}/{directory}"
     write_report(counts, spec, path)
-    observation.get
+    log.info("resolutions read %s", observation.get)
     return read_report(spark, path, spec)
 
 

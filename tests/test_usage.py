@@ -4,9 +4,12 @@ import collections
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
+
 from resolog import queries as Q
 from resolog.operators import analytics as AN
 from resolog.operators import quality as QL
+from resolog.operators.parse import parse_log_lines
 
 
 def test_repeats_match_a_plain_reading(spark):
@@ -71,3 +74,12 @@ def test_runs_agree_with_the_plain_reports(spark, small_dir):
     usage = Q.doi_report_without_repeats(spark, small_dir).collect()
     assert sum(r.resolutions for r in usage) == total
     assert len(Q.strict_run_check(spark, small_dir).collect()) == 33
+
+
+def test_dropped_lines_are_counted(spark):
+    # Lines made up for the test: one usable, one without its last fields, one empty.
+    values = ['192.0.2.1 HTTP "2013-01-02 00:30:00.000+0200" 1 1 12ms 10.1/x 200 ""', "192.0.2.1 HTTP", ""]
+    lines = spark.createDataFrame([("access.log.201301.a", v) for v in values], "log_file string, value string")
+    observation = Observation("parsed")
+    assert len(parse_log_lines(lines, observation).collect()) == 1
+    assert observation.get == {"lines": 3, "bad_layout": 2}
