@@ -1,11 +1,12 @@
 """Near-duplicate embeddings by range search on a robust-pruned flat graph.
 
-Vectors of one label are split into clusters around sampled centroids, and every
-vector joins its closest few, so clusters overlap. Each cluster that fits a task
-is a shard with its own graph; robust pruning keeps for each vector a few
-neighbours in all directions. The adjacency lists of a vector from all its shards
-are united. A search starts at a shard's medoid, walks greedily towards the query
-and, once inside the wanted range, spreads through everything it finds there.
+Vectors of one label are split into clusters around sampled centroids. Each
+cluster that fits a task is a shard with its own graph; robust pruning keeps for
+each vector a few neighbours in all directions. Every vector is searched in its own
+cluster and in all others that can hold a vector within the wanted range, so a
+border between clusters hides no link. A search starts at a shard's medoid, walks
+greedily towards the query and, once inside the range, spreads through everything
+it finds there.
 Every shard audits a sample of its searches against a full scan, and searches
 again more widely if they missed too much. Only cosines computed in double
 precision make links.
@@ -26,13 +27,11 @@ from resolog.llm.storage import saved
 
 #: Vectors in a shard, about; larger clusters are dealt over several shards.
 SHARD_VECTORS = 1_000
-#: Closest clusters that each vector joins.
-OVERLAP = 2
 #: Centroids over all labels, and vectors sampled to fit them.
 MOST_CENTROIDS, SAMPLE_VECTORS = 2_048, 40_000
 DEGREE, ALPHA = 24, 1.2
-#: Queries that each shard audits, and the recall below which it searches more widely.
-AUDITED, LEAST_RECALL = 32, 0.98
+#: Queries that each shard scans in full, those with links that it audits, and the recall below which it searches more widely.
+SCANNED, AUDITED, LEAST_RECALL = 1_024, 64, 0.98
 
 
 def usable(vector: Column) -> Column:
@@ -131,8 +130,10 @@ def _search_shard(least: float):
         query_ids, queries = asked["id"].to_numpy(), _matrix(asked["v"])
 
         beam = 16
-        audit = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-        truth = queries[audit] @ vectors.T >= least
+        audit = np.linspace(0, len(queries) - 1, min(SCANNED, len(queries))).astype(int)
+        truth = (queries[audit] @ vectors.T >= least) & (ids[None, :] != query_ids[audit, None])
+        linked = np.flatnonzero(truth.any(axis=1))[:AUDITED]
+        audit, truth = audit[linked], truth[linked]
         while beam < len(ids) and (truth & range_search(vectors, graph, queries[audit], least, beam)).sum() < LEAST_RECALL * truth.sum():
             beam *= 2
 
@@ -182,17 +183,31 @@ def _centroids(vectors: DataFrame) -> dict[int, np.ndarray]:
     }
 
 
-def _assigner(shared):
+def reachable(vectors: np.ndarray, centroids: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The closest centroid of each vector, and which clusters can hold a vector within cosine ``least`` of it.
+
+    Between two clusters lies the plane of equal closeness to both centroids. A
+    vector further from it than the sine of the widest angle has no link beyond it.
+    """
+    closeness = vectors @ centroids.T
+    home = closeness.argmax(axis=1)
+    behind = closeness.max(axis=1, keepdims=True) - closeness
+    apart = np.sqrt(np.maximum((centroids**2).sum(axis=1) + (centroids[home] ** 2).sum(axis=1)[:, None] - 2 * centroids[home] @ centroids.T, 0))
+    return home, (behind <= math.sqrt(max(0.0, 1 - least**2)) * apart + 1e-6) | (least <= 0)
+
+
+def _assigner(shared, least: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, rows in batch.groupby("label"):
                 centroids = shared.value.get(label)
-                if centroids is None or len(centroids) < 2:
-                    yield rows.assign(cluster=0, home=True)
+                if centroids is None:
+                    yield rows.assign(cluster=0, reach=[[0]] * len(rows))
                     continue
-                closest = np.argsort(-(_matrix(rows["v"]) @ centroids.T), axis=1, kind="stable")[:, :OVERLAP]
-                for k in range(closest.shape[1]):
-                    yield rows.assign(cluster=closest[:, k], home=k == 0)
+                for start in range(0, len(rows), 1_024):
+                    some = rows.iloc[start : start + 1_024]
+                    home, within = reachable(_matrix(some["v"]), centroids, least)
+                    yield some.assign(cluster=home, reach=[np.flatnonzero(w) for w in within])
 
     return run
 
@@ -233,24 +248,25 @@ def near_duplicate_vectors(
     shape = "id bigint, label bigint, copies bigint, v array<double>"
     vectors = distinct.select("id", "label", "copies", "v").mapInPandas(normalise, shape).transform(saved)
     shared = spark.sparkContext.broadcast(_centroids(vectors))
-    placed = vectors.mapInPandas(_assigner(shared), f"{shape}, cluster int, home boolean").transform(saved)
+    placed = vectors.mapInPandas(_assigner(shared, least), f"{shape}, cluster int, reach array<int>").transform(saved)
 
+    # A large cluster is searched in blocks: each part of its queries against each part of its vectors.
     cluster = ["label", "cluster"]
-    parts = placed.groupBy(*cluster).agg(F.ceil(F.count("*") / (2.5 * SHARD_VECTORS)).cast("int").alias("parts"))
-    deal = lambda salt: F.pmod(F.xxhash64(F.lit(salt), "id"), F.col("parts")).cast("int")
-    dealt = placed.join(parts, cluster).withColumn("part", deal("node")).transform(saved)
-    united = (
-        dealt.groupBy(*cluster, "part")
-        .applyInPandas(_build, "id bigint, near array<bigint>")
-        .groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    queries = placed.select("id", "label", F.explode("reach").alias("cluster"))
+    blocks = lambda name: F.ceil(F.count("*") / (2.5 * SHARD_VECTORS)).cast("int").alias(name)
+    parts = placed.groupBy(*cluster).agg(blocks("parts")).join(queries.groupBy(*cluster).agg(blocks("turns")), cluster).transform(saved)
+    deal = lambda salt, count: F.pmod(F.xxhash64(F.lit(salt), "id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    dealt = placed.drop("reach").join(parts, cluster).withColumn("part", deal("node", "parts")).transform(saved)
+    graph = dealt.groupBy(*cluster, "part").applyInPandas(_build, "id bigint, near array<bigint>")
+    nodes = dealt.join(graph, "id").select("id", "copies", "v", "near", *cluster, "part", every("turns").alias("turn"))
+    asked = (
+        placed.select("id", "v", "label", F.explode("reach").alias("cluster"))
+        .join(parts, cluster)
+        .select("id", "v", *cluster, deal("query", "turns").alias("turn"), every("parts").alias("part"))
     )
-    # A large cluster is searched in blocks: each part of its queries against each part of its vectors.
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    nodes = dealt.join(united, "id").select("id", "copies", "v", "near", *cluster, "part", every.alias("asked"))
-    asked = dealt.where("home").select("id", "v", *cluster, deal("query").alias("asked"), every.alias("part"))
     asked = asked.toDF(*asked.columns)  # columns of its own, apart from those of ``nodes``
-    block = [*cluster, "part", "asked"]
+    block = [*cluster, "part", "turn"]
     found = (
         nodes.groupBy(*block).cogroup(asked.groupBy(*block)).applyInPandas(_search_shard(least), "a bigint, b bigint, links bigint").transform(saved)
     )

@@ -38,6 +38,18 @@ def test_vector_links_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i, *_ in rows if i >= 300)
 
 
+def test_vector_links_cross_cluster_borders(spark):
+    rng = np.random.default_rng(7)
+    first = unit(rng.normal(size=(3_000, 64)))
+    vectors = np.concatenate([first, unit(first + 0.35 * unit(rng.normal(size=first.shape)))])
+    near = vectors @ vectors.T >= 0.93
+    np.fill_diagonal(near, False)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    links = np.array([r.n_links for r in sorted(found, key=lambda r: r.vec_id)])
+    assert (links <= near.sum(axis=1)).all() and links.sum() >= 0.98 * near.sum()
+
+
 def test_range_search_recall():
     rng = np.random.default_rng(6)
     base = unit(np.repeat(rng.normal(size=(40, 16)), 20, axis=0) + rng.normal(size=(800, 16)) * 0.1)
