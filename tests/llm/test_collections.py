@@ -128,3 +128,22 @@ def test_conversations_from_quotes(spark):
     assert [(r.thread_id, r.message_id, r.parent_id, r.depth) for r in found[:3]] == [(1, 1, None, 0), (1, 2, 1, 1), (1, 3, 2, 2)]
     assert found[2].own_text == "Fine." and found[2].n_linked == 2
     assert [(r.thread_id, r.n_linked) for r in found[3:]] == [(4, 0), (5, 0), (6, 0), (6, 0)]
+
+
+def test_replies_to_words_that_many_wrote(spark):
+    # Made-up conversations that share a first message, a greeting and a short answer.
+    rows = []
+    for k in range(4):
+        asked = f"Hello all\n\nIs room {k} free?"
+        quoted = f"> Hello all\n>\n> Is room {k} free?"
+        rows += [(10 + k, asked), (20 + k, f"Thanks!\n\n{quoted}"), (30 + k, f"Any time.\n\n> Thanks!\n>\n> > Hello all\n> >\n> > Is room {k} free?")]
+        rows += [(40 + k, f"It is.\n\n> Hello all\n> Is room {k} free?\n\n> Is room {k} free?")]
+        # The reply leaves out the deepest quotation.
+        rows += [(50 + k, f"Sure.\n\n{quoted}\n>\n> > Any rooms?"), (60 + k, f"Good.\n\n> Sure.\n>\n> > Hello all\n> >\n> > Is room {k} free?")]
+        rows += [(100 + 10 * k, "Good morning"), (101 + 10 * k, "Good morning to you\n> Good morning"), (102 + 10 * k, "Bye\n> Good morning to you")]
+    found = {r.message_id: r for r in link_quotations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()}
+    for k in range(4):
+        assert [found[n + k].parent_id for n in (10, 20, 30, 40)] == [None, 10 + k, 20 + k, 10 + k]
+        assert found[60 + k].parent_id == 50 + k
+        assert {found[n + k].thread_id for n in (10, 20, 30, 40)} == {10 + k}
+        assert [found[n + 10 * k].parent_id for n in (100, 101, 102)] == [None, 100 + 10 * k, 101 + 10 * k]
