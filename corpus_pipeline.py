@@ -15,6 +15,7 @@ from resolog.llm.minhash_neardup import near_duplicate_classes
 from resolog.llm.mixing import mix_sources
 from resolog.llm.pseudonyms import pseudonymize
 from resolog.llm.queries import DEMONSTRATION_KEY, held_out, token_digests
+from resolog.llm.storage import saved
 from resolog.session import fresh_dir
 from resolog.tables import read
 
@@ -28,9 +29,16 @@ def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicate texts."""
-    kept = near_duplicate_classes(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep exactly one document of each class of near-duplicate texts: that with the smallest id.
+
+    Ids may be null or repeated, so rows get numbers of their own here. A document
+    without an id is kept if no document of its class has one.
+    """
+    rows = docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()).transform(saved)
+    classes = near_duplicate_classes(rows, id_col="row").select(F.col("doc_id").alias("row"), "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text", "lang", "source").alias("look"), "row")
+    kept = rows.select("row", order.alias("order")).join(classes, "row").groupBy("class_id").agg(F.min("order")["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
