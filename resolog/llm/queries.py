@@ -15,6 +15,7 @@ from resolog.llm.embedding_neardup import near_duplicate_vectors
 from resolog.llm.language_id import identify_languages
 from resolog.llm.minhash_neardup import near_duplicate_classes
 from resolog.llm.mixing import mix_sources
+from resolog.llm.phrases import mine_phrases
 from resolog.llm.pseudonyms import pseudonymize
 from resolog.llm.quality_rules import judge_quality
 from resolog.llm.sharding import record_size, shard_of, shuffle_into_shards
@@ -100,3 +101,8 @@ def token_digests() -> list[Column]:
 def private_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal values replaced by pseudonyms."""
     return pseudonymize(read(spark, data_dir, "documents"), DEMONSTRATION_KEY)
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of every language."""
+    return mine_phrases(read(spark, data_dir, "documents"))
