@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resolog.llm.bpe import encode_texts
+from resolog.llm.centroids import cluster_vectors
 from resolog.llm.embedding_neardup import near_duplicate_vectors
 from resolog.llm.language_id import identify_languages
 from resolog.llm.minhash_neardup import near_duplicate_classes
@@ -106,3 +107,8 @@ def private_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 most tightly bound phrases of every language."""
     return mine_phrases(read(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster, distance and inertia of every usable embedding."""
+    return cluster_vectors(read(spark, data_dir, "embeddings"))
