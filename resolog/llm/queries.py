@@ -19,6 +19,7 @@ from resolog.llm.mixing import mix_sources
 from resolog.llm.phrases import mine_phrases
 from resolog.llm.pseudonyms import pseudonymize
 from resolog.llm.quality_rules import judge_quality
+from resolog.llm.repeated_passages import remove_repeated_passages
 from resolog.llm.sharding import record_size, shard_of, shuffle_into_shards
 from resolog.llm.token_counts import count_tokens
 from resolog.session import fresh_dir
@@ -112,3 +113,12 @@ def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster, distance and inertia of every usable embedding."""
     return cluster_vectors(read(spark, data_dir, "embeddings"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that leave every document with repeated passages, and a digest of the rest."""
+    cut = remove_repeated_passages(read(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
