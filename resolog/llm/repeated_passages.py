@@ -34,8 +34,10 @@ from resolog.llm.minhash_neardup import mix
 from resolog.llm.storage import saved
 
 #: Bytes of text in a block, and for each merging task.
-BLOCK_BYTES = 8 << 20
-PART_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+PART_BYTES = 8 << 20
+#: Bytes whose anchors are chosen at once.
+CHUNK_BYTES = 1 << 20
 
 U = np.uint64
 
@@ -71,13 +73,20 @@ class Anchors:
     """
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, shape: Shape):
-        self.at = self.near = self.far = np.zeros(0, np.int64)
-        self.heads = np.zeros(0, np.int64)
-        if len(data) < shape.length:
-            return
-        starts = np.ones(len(data) - shape.length + 1, bool)
+        starts = np.ones(max(0, len(data) - shape.length + 1), bool)
         for end in ends:
             starts[max(0, end - shape.length + 1) : end] = False
+        found = [np.zeros((4, 0), np.int64)]
+        for chunk in range(0, len(starts), CHUNK_BYTES):
+            begin = np.flatnonzero(starts[chunk : chunk + CHUNK_BYTES])
+            if len(begin):
+                found.append(self._chosen(data[chunk : chunk + CHUNK_BYTES + shape.length], begin, shape))
+                found[-1][0] += chunk
+        self.at, self.near, self.far, self.heads = np.concatenate(found, axis=1)
+
+    @staticmethod
+    def _chosen(data: np.ndarray, begin: np.ndarray, shape: Shape) -> np.ndarray:
+        """Anchors (place, near, far, head) of the strings that start at ``begin``."""
         words = _words(data)
         # The smallest hash of each window, with its place in the low half.
         lowest = (mix(words) & ~U(0xFFFFFFFF)) | np.arange(len(words), dtype=U)
@@ -86,18 +95,14 @@ class Anchors:
             step = min(span, shape.reach - span)
             lowest = np.minimum(lowest[: len(lowest) - step], lowest[step:])
             span += step
-        begin = np.flatnonzero(starts)
         chosen = (lowest[begin] & U(0xFFFFFFFF)).astype(np.int64)
-        if not len(begin):
-            return
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         last = np.append(first[1:], len(chosen)) - 1
-        self.at = chosen[first]
-        self.far, self.near = self.at - begin[first], self.at - begin[last]
-        heads = np.zeros(len(self.at), U)
+        at = chosen[first]
+        heads = np.zeros(len(at), U)
         for k in [*range(0, shape.head - 8, 8), shape.head - 8]:
-            heads = mix(heads ^ words[self.at + k])
-        self.heads = heads.view(np.int64)
+            heads = mix(heads ^ words[at + k])
+        return np.stack([at, at - begin[last], at - begin[first], heads.view(np.int64)])
 
 
 def _opened(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
