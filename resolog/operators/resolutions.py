@@ -67,6 +67,7 @@ def build_resolutions(
     observation: Observation | None = None,
     keep_file: bool = False,
     extra: tuple[str, ...] = (),
+    strict: bool = False,
 ) -> DataFrame:
     """Resolutions of ``lines`` (``log_file, value``) dated in the month range.
 
@@ -76,6 +77,8 @@ def build_resolutions(
     ``lines`` should already be limited to the files of the padded month window
     (see :func:`resolog.sources.logs.window_lines`). With ``observation`` the
     first action also records how many lines were read and dropped, by reason.
+    With ``strict`` a line whose timestamp can't be read stops the job, and the
+    error names its file; otherwise such lines are dropped.
     """
     ann = annotate_lines(lines, zone)
     in_range = in_month_range(F.col("day"), first_month, last_month)
@@ -89,7 +92,12 @@ def build_resolutions(
             F.count_if(ok & ~readable).alias("bad_timestamp"),
             F.count_if(ok & readable & ~in_range).alias("out_of_range"),
         )
-    kept = ann.filter(F.col("layout_ok") & in_range)
+    wanted = F.col("layout_ok") & in_range
+    if strict:
+        message = F.concat(F.lit("unreadable timestamp in "), F.col("log_file"), F.lit(": "), F.col("time_text"))
+        unreadable = F.col("layout_ok") & F.col("epoch_ms").isNull()
+        wanted = F.when(unreadable, F.raise_error(message).cast("boolean")).otherwise(wanted)
+    kept = ann.filter(wanted)
     front = (["log_file"] if keep_file else []) + list(extra)
     cols = front + [F.col("day").alias("date"), "doi", "status", "referrer"]
     resolved = resolve_referrers(kept.select(*cols), suffixes)

@@ -13,7 +13,8 @@ Steps:
 4. count the domain family once by ``(full_domain, domain, domain_name,
    period)`` and the DOI family once by ``(doi, domain, period)``, and roll the
    smaller reports up from those shared aggregates;
-5. write each report as its own directory of JSON lines, in the fixed order.
+5. write each report as its own directory of JSON lines, in the fixed order,
+   beside the old version, and put it in its place by a rename.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ from resolog.operators import reports as RP
 from resolog.operators.resolutions import RESOLUTION_COLUMNS, build_resolutions
 from resolog.plans.tasks import ALL_TIME_REPORTS, directories, parse_tasks, spec_for
 from resolog.session import fresh_dir
+from resolog.sinks.publish import publish, staging_folder
 from resolog.sinks.reports import exists, is_complete, touch, write_report
-from resolog.sources.logs import window_lines
+from resolog.sources.logs import in_file_window, require_months, window_lines
 
 log = logging.getLogger("resolog")
 
@@ -50,17 +52,21 @@ def read_resolutions_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{schema}, month string").parquet(path).select(*RESOLUTION_COLUMNS)
 
 
-def run_mark(lines: DataFrame, suffixes: DataFrame, *options: object) -> str:
+def content_mark(df: DataFrame, *columns: str) -> tuple[int, int]:
+    """Number of rows and an order-free sum of their hashes."""
+    row = df.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+    return int(row[0]), int(row[1] or 0)
+
+
+def run_mark(lines: DataFrame, suffixes: DataFrame, files: DataFrame | None, *options: object) -> str:
     """Name of a marker file that tells runs with other options or inputs apart.
 
-    Inputs count by the names of their files, the number of lines in each, and
-    the suffix rules.
+    Log files count by name, size and modification time if their listing is given, else
+    by their lines, which reads them once more; suffix rules count by content.
     """
-    parts = []
-    for df, column in ((lines, "log_file"), (suffixes, suffixes.columns[0])):
-        row = df.agg(F.count("*"), F.sum(F.xxhash64(column).cast("decimal(38,0)"))).first()
-        parts += [row[0], row[1]]
-    return "_RUN-" + hashlib.sha256(repr([*parts, *map(str, options)]).encode()).hexdigest()[:24]
+    logs = content_mark(lines, "log_file", "value") if files is None else content_mark(files, "file_name", "size_bytes", "modified_at")
+    parts = [*logs, *content_mark(suffixes, suffixes.columns[0]), *map(str, options)]
+    return "_RUN-" + hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
 
 
 def _period_report(name: str, res: DataFrame, period: str, domain_base, doi_base) -> DataFrame:
@@ -98,17 +104,26 @@ def run_reports(
     outputdir: str,
     zone: str = "UTC",
     work_dir: str | None = None,
+    files: DataFrame | None = None,
+    strict: bool = False,
 ) -> dict:
     """Run the tasks and write their reports under ``outputdir``.
 
     ``lines`` is the full ``(log_file, value)`` log table; only the padded
-    month window is read. Returns ``{"written": [...], "skipped": [...],
-    "dropped": {...}}``.
+    month window is read. With ``files``, the listing of the log directory
+    (``file_name, size_bytes, modified_at``), a month of the range without any
+    file stops the run, and changed files are told by size and time. With
+    ``strict``, so does a line with an unreadable timestamp. Either way nothing is
+    written then. A reader of a report finds the old one or the new one.
+    Returns ``{"written": [...], "skipped": [...], "dropped": {...}}``.
     """
     P.check_period(period)
     wanted = parse_tasks(tasks)
     base = outputdir.rstrip("/")
-    mark = run_mark(window_lines(lines, first_month, last_month), suffixes, first_month, last_month, zone)
+    if files is not None:
+        require_months(files, first_month, last_month)
+        files = files.where(in_file_window(F.col("file_name"), first_month, last_month))
+    mark = run_mark(window_lines(lines, first_month, last_month), suffixes, files, first_month, last_month, zone)
 
     def is_current(path: str) -> bool:
         return is_complete(spark, path) and exists(spark, f"{path}/{mark}")
@@ -120,7 +135,7 @@ def run_reports(
 
     observation = Observation("dropped_lines")
     res = build_resolutions(
-        window_lines(lines, first_month, last_month), suffixes, first_month, last_month, zone, observation
+        window_lines(lines, first_month, last_month), suffixes, first_month, last_month, zone, observation, strict=strict
     )
     table = (work_dir or fresh_dir(spark, "resolutions")).rstrip("/")
     write_resolutions_table(res, table)
@@ -148,8 +163,10 @@ def run_reports(
                 report = _list_report(name, domain_base)
             else:
                 report = _period_report(name, res, period, domain_base, doi_base)
-            write_report(report, spec_for(name), f"{base}/{name}")
-            touch(spark, f"{base}/{name}/{mark}")
+            staged = staging_folder(base)
+            write_report(report, spec_for(name), staged)
+            touch(spark, f"{staged}/{mark}")
+            publish(spark, staged, f"{base}/{name}")
     finally:
         for df in cached.values():
             df.unpersist()

@@ -29,6 +29,8 @@ from resolog.plans.job import read_resolutions_table, run_reports as _run_report
 from resolog.plans.job import run_all_time_reports as _run_all_time_reports
 from resolog.plans.job import write_resolutions_table, write_single_report
 from resolog.plans import options as OP
+from resolog.plans.monthly import MonthlyReports
+from resolog.plans.queue import run_queue
 from resolog.plans.tasks import ALL_TIME_REPORTS, TASK_ORDER, directories, spec_for
 from resolog.session import fresh_dir
 from resolog.sinks import export as EX
@@ -267,7 +269,8 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = _range()
     out = fresh_dir(spark, "run")
     _run_reports(
-        spark, tables.log_lines(spark, data_dir), _suffixes(spark, data_dir), first, last, "month", TASK_ORDER, out
+        spark, tables.log_lines(spark, data_dir), _suffixes(spark, data_dir), first, last, "month", TASK_ORDER, out,
+        files=tables.log_files(spark, data_dir),
     )
     return read_written_lines(spark, out, directories(TASK_ORDER, "month"))
 
@@ -278,6 +281,25 @@ def read_written_lines(spark: SparkSession, outputdir: str, names: list[str]) ->
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def refresh_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reports of all tasks as the newest month's files arrive, and the ledger of deliveries.
+
+    The files before the newest month are loaded together, as when the reports are first set up.
+    """
+    lines, suffixes = tables.log_lines(spark, data_dir), _suffixes(spark, data_dir)
+    store = MonthlyReports(spark, fresh_dir(spark, "monthly"), parse_month("2012-08"), parse_month("2015-06"), ZONE)
+    newest = logs.named_months(lines, "log_file")[-1:]
+    store.refresh(lines.where(~logs.file_month(F.col("log_file")).isin(newest)), suffixes)
+    store.refresh(lines, suffixes)
+    return store.ledger()
+
+
+def run_submitted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every submitted report run, and the ledger of what was written or why a run failed."""
+    inputs = (tables.read(spark, data_dir, name) for name in ("job_options", "log_files", "log_lines"))
+    return run_queue(spark, *inputs, _suffixes(spark, data_dir), fresh_dir(spark, "queue"), ZONE)
+
+
 # ---------------------------------------------------------------- analyses
 
 

@@ -17,9 +17,17 @@ from pyspark.sql import functions as F
 _PARTITION_SHIFT = 33
 
 
+def _sorted(lines: DataFrame, column: str) -> DataFrame:
+    """Lines in ascending byte order, written once so that the partitions and their order are fixed."""
+    return lines.select(F.col(column).alias("line")).orderBy("line").checkpoint(eager=True)
+
+
 def sorted_with_positions(lines: DataFrame, column: str = "value") -> DataFrame:
     """``position, line`` numbered 1, 2, ... in ascending byte order of ``line``."""
-    ordered = lines.select(F.col(column).alias("line")).orderBy("line").checkpoint(eager=True)
+    return _numbered(_sorted(lines, column))
+
+
+def _numbered(ordered: DataFrame) -> DataFrame:
     tagged = ordered.select(
         "line", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_id")
     )
@@ -35,9 +43,7 @@ def sorted_with_positions(lines: DataFrame, column: str = "value") -> DataFrame:
 
 def export_sorted(lines: DataFrame, path: str, column: str = "value", single_file: bool = False) -> DataFrame:
     """Write the sorted lines to ``path`` and return ``position, line``."""
-    numbered = sorted_with_positions(lines, column).checkpoint(eager=True)
-    ordered = numbered.orderBy("position").select(F.col("line").alias("value"))
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").text(path)
-    return numbered
+    ordered = _sorted(lines, column)
+    text = ordered.select(F.col("line").alias("value"))
+    (text.coalesce(1) if single_file else text).write.mode("overwrite").text(path)
+    return _numbered(ordered)

@@ -18,20 +18,19 @@ from resolog.functions.jsonlines import json_array, json_string, pairs_array
 STRING, COUNT, TOP = "string", "count", "top"
 
 
-def render(df: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
-    """One ``value`` column of JSON text; ``spec`` is ``[(column, kind), ...]``.
+def line_of(spec: list[tuple[str, str]]) -> Column:
+    """A report row as JSON text; ``spec`` is ``[(column, kind), ...]``.
 
     A single string column renders as a bare JSON string.
     """
     if len(spec) == 1 and spec[0][1] == STRING:
-        return df.select(json_string(F.col(spec[0][0])).alias("value"))
-    cols: list[Column] = []
-    for name, kind in spec:
-        if kind == TOP:
-            cols.append(pairs_array(F.col(name), "domain", "count"))
-        else:
-            cols.append(F.col(name))
-    return df.select(json_array(*cols).alias("value"))
+        return json_string(F.col(spec[0][0]))
+    return json_array(*(pairs_array(F.col(name), "domain", "count") if kind == TOP else F.col(name) for name, kind in spec))
+
+
+def render(df: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
+    """One ``value`` column of JSON text."""
+    return df.select(line_of(spec).alias("value"))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

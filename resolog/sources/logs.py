@@ -60,16 +60,20 @@ def padded_window(first_month: _dt.date, last_month: _dt.date) -> tuple[_dt.date
     return add_months(first_month, -1), add_months(last_month, 1)
 
 
-def in_file_window(name: Column, first_month: _dt.date, last_month: _dt.date) -> Column:
-    """Access file whose name month lies in the padded window (integer compare)."""
-    lo, hi = padded_window(first_month, last_month)
-    low, high = lo.strftime("%Y%m"), hi.strftime("%Y%m")
+def in_file_months(name: Column, first_month: _dt.date, last_month: _dt.date) -> Column:
+    """Access file named for a month of the range (integer compare)."""
+    low, high = first_month.strftime("%Y%m"), last_month.strftime("%Y%m")
     # Implied by the exact test below, and simple enough for the scan to skip row groups by.
     usual = [(name >= f"access{mark}{low}") & (name < f"access{mark}{high}~") for mark in (".log.", "_log_")]
     other = ~name.startswith("access.log.") & ~name.startswith("access_log_")
     return name.startswith("access") & (usual[0] | usual[1] | other) & _name_yyyymm(name).between(int(low), int(high))
 
 
+def in_file_window(name: Column, first_month: _dt.date, last_month: _dt.date) -> Column:
+    """Access file whose name month lies in the padded window."""
+    return in_file_months(name, *padded_window(first_month, last_month))
+
+
 def access_lines(lines: DataFrame) -> DataFrame:
     """Rows of every access file, with no month restriction."""
     return lines.filter(is_access_file(F.col("log_file")))
@@ -132,22 +136,15 @@ def select_log_files(files: DataFrame, first_month: _dt.date, last_month: _dt.da
     return selected
 
 
-def require_months(files: DataFrame, first_month: _dt.date, last_month: _dt.date) -> None:
-    """Raise unless every month of the range has at least one access file.
+def named_months(files: DataFrame, column: str = "file_name") -> list[_dt.date]:
+    """Months that access files are named for, in order (one row per month reaches the driver)."""
+    months = files.filter(is_access_file(F.col(column))).select(file_month(F.col(column)).alias("month")).distinct()
+    return sorted(row["month"] for row in months.collect() if row["month"])
 
-    Only the distinct months of the range come back to the driver, a set
-    bounded by the length of the range.
-    """
-    name = F.col("file_name")
-    month = file_month(name)
-    present = {
-        r[0]
-        for r in files.filter(is_access_file(name))
-        .select(month.alias("m"))
-        .filter((F.col("m") >= F.lit(first_month)) & (F.col("m") <= F.lit(last_month)))
-        .distinct()
-        .collect()
-    }
+
+def require_months(files: DataFrame, first_month: _dt.date, last_month: _dt.date) -> None:
+    """Raise unless every month of the range has at least one access file."""
+    present = set(named_months(files))
     wanted = [
         month_start(o)
         for o in range(
