@@ -1,12 +1,15 @@
 """Reruns of the jobs: other options, empty ranges and a ledger that was cut short."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from resolog import tables
 from resolog.functions.periods import parse_month
 from resolog.plans.incremental import ResolutionStore
 from resolog.plans.job import run_reports
 from resolog.session import fresh_dir
+from resolog.sinks.reports import exists
+from resolog.sources.logs import MissingLogMonth
 from resolog.sources.suffixes import suffix_set
 
 
@@ -34,6 +37,31 @@ def test_a_range_without_rows_gives_empty_reports(spark, inputs):
     assert all(spark.read.text(f"{out}/{name}").count() == 0 for name in result["written"])
 
 
+def test_corrected_lines_renew_a_report(spark, inputs):
+    lines, suffixes = inputs
+    out, month = fresh_dir(spark, "corrected"), parse_month("2013-03")
+    text = lambda: sorted(r[0] for r in spark.read.text(f"{out}/status-month").collect())
+    run_reports(spark, lines, suffixes, month, month, "month", "status", out)
+    before = text()
+    # The same number of lines, each with another status.
+    corrected = lines.withColumn("value", F.regexp_replace("value", " 200 ", " 500 "))
+    assert run_reports(spark, corrected, suffixes, month, month, "month", "status", out)["written"] == ["status-month"]
+    assert text() != before
+
+
+def test_strict_runs_and_missing_months_write_nothing(spark, small_dir, inputs):
+    lines, suffixes = inputs
+    out, month = fresh_dir(spark, "strict"), parse_month("2013-03")
+    bad = spark.createDataFrame([("access_log_201303_bad", '10.0.0.1 HTTP:HDL "yesterday" 1 1 5ms 10.1/a 200 ""')], lines.schema)
+    assert run_reports(spark, bad, suffixes, month, month, "month", "status", fresh_dir(spark, "lax"))["dropped"]["bad_timestamp"] == 1
+    with pytest.raises(Exception, match="unreadable timestamp in access_log_201303_bad"):
+        run_reports(spark, bad, suffixes, month, month, "month", "status", out, strict=True)
+    files = tables.log_files(spark, small_dir).where("file_name not like '%201303%'")
+    with pytest.raises(MissingLogMonth, match="2013-03"):
+        run_reports(spark, lines, suffixes, month, month, "month", "status", out, files=files)
+    assert not exists(spark, f"{out}/status-month")
+
+
 def test_half_a_ledger_is_not_trusted(spark, small_dir, inputs):
     files = tables.log_files(spark, small_dir)
     first, last = parse_month("2012-09"), parse_month("2015-05")
