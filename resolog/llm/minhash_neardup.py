@@ -9,19 +9,21 @@ a probability equal to the weighted Jaccard similarity. Only points that can
 still win are generated.
 
 Registers are banded into buckets. In each bucket every document is compared
-with one randomly drawn leader; what is still apart afterwards is compared
-across groups, so that no pair that shares a bucket is missed while large groups
-of near copies cost one comparison per member. Every link rests on the exact
-multiset overlap.
+with one leader, the member that shares buckets with the most others. Where a
+bucket still holds several groups, their documents meet by rare shingles that two
+similar texts must share. So no pair that shares a bucket is missed, while large
+groups of near copies cost about one comparison per member. Every link rests on
+the exact multiset overlap.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resolog.llm.batches import text_slices
@@ -32,7 +34,12 @@ SHINGLE_WORDS = 5
 BANDS = 25
 BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
-SKETCH_WORDS = -(-REGISTERS // 16)
+#: Comparisons with one leader that stay together.
+SHARE_PAIRS = 1000
+#: Sizes within this ratio look for partners together.
+CLASS_RATIO = 1.03
+#: Allowance for rounding in bounds, in shingles.
+SLACK = 1e-6
 #: Longest piece of text hashed at once.
 PIECE_BYTES = 4 << 20
 
@@ -155,14 +162,6 @@ def signatures(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts
     return out.reshape(texts, registers)
 
 
-def sketches(signature: np.ndarray) -> np.ndarray:
-    """Four bits of every register, packed; half the bits of registers that differ will differ."""
-    padded = np.zeros((len(signature), SKETCH_WORDS * 16), U)
-    padded[:, :REGISTERS] = signature & U(0xF)
-    places = U(4) * np.arange(16, dtype=U)
-    return (padded.reshape(-1, SKETCH_WORDS, 16) << places).sum(axis=2, dtype=U).view(np.int64)
-
-
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One bucket key per band and text."""
     texts = len(signature)
@@ -185,8 +184,12 @@ def overlap(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return shared / np.maximum(total - shared, 1)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The rows of ``pairs`` (``a``, ``b``) whose texts overlap enough."""
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, shares: DataFrame | None = None) -> DataFrame:
+    """The rows of ``pairs`` (``a``, ``share``, ``b``) whose texts overlap enough.
+
+    ``shares`` says into how many shares the pairs of one ``a`` (``id``) are dealt,
+    so that no task gets all partners of a text that many others are compared with.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(text_slices(batches, "text_a"), "text_b"):
@@ -194,9 +197,72 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
             keep = pa.array(score >= threshold)
             yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
 
-    first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
+    first = texts.withColumn("share", F.lit(0))
+    if shares is not None:
+        first = texts.join(shares, "id").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    first = first.select(F.col("id").alias("a"), "share", F.col("text").alias("text_a"))
+    joined = pairs.join(second, "b").join(first, ["a", "share"])
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
+
+
+def _weighed_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every distinct shingle of each text with its count and the text's size."""
+    for batch in text_slices(batches, "text", 1 << 20):
+        owner, hashes, weights = shingle_weights([t or b"" for t in batch["text"].to_pylist()])
+        size = np.bincount(owner, weights, minlength=batch.num_rows).astype(np.int64)
+        columns = {"rep": batch["id"].take(pa.array(owner)), "size": pa.array(size[owner])}
+        yield pa.RecordBatch.from_pydict(columns | {"shingle": pa.array(hashes.view(np.int64)), "weight": pa.array(weights.astype(np.int64))})
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size.cast("double")) / math.log(CLASS_RATIO)).cast("int")
+
+
+def similar_candidates(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a`` < ``b``) of different groups that can reach ``threshold``; none that does is missed.
+
+    ``placed`` has ``rep``, its group ``grp`` and ``outside``; one text of a pair is
+    ``outside``. All shingles are put in one order, rare ones first. Two texts
+    overlap by no more than what each holds from their first common shingle on, so
+    that shingle lies near the start of both, and texts only meet by such shingles.
+    A near copy that differs too much from its group begins with shingles of its own
+    and never meets the group. How near the start depends on both sizes; the longer
+    text therefore looks for each class of shorter sizes apart.
+    """
+    needed = threshold / (1 + threshold)
+    shingles = (
+        texts.join(placed.select(F.col("rep").alias("id")), "id")
+        .dropDuplicates(["id"])
+        .mapInArrow(_weighed_shingles, "rep bigint, size bigint, shingle bigint, weight bigint")
+        .transform(saved)
+    )
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
+    earlier = Window.partitionBy("rep").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    begins = (
+        shingles.join(spread, "shingle")
+        .withColumn("before", F.coalesce(F.sum("weight").over(earlier), F.lit(0)))
+        .where((F.col("texts") > 1) & (F.col("before") <= (1 - threshold) * F.col("size") + SLACK))
+        .join(placed, "rep")
+        .select("rep", "grp", "outside", "size", "shingle", "before")
+        .transform(saved)
+    )
+    size, before = F.col("size"), F.col("before")
+    shorter = begins.where(before <= size - 2 * needed * size + SLACK).withColumn("class", _size_class(size))
+    longer = begins.withColumn("class", F.explode(F.sequence(_size_class(F.greatest(threshold * size - SLACK, F.lit(1))), _size_class(size)))).where(
+        before <= size - needed * (size + F.pow(F.lit(CLASS_RATIO), F.col("class"))) + SLACK
+    )
+
+    def meet(short: DataFrame, long: DataFrame) -> DataFrame:
+        s, l = short.alias("s"), long.alias("l")
+        overlap_needed = needed * (F.col("s.size") + F.col("l.size")) - SLACK
+        possible = F.least(F.col("s.size") - F.col("s.before"), F.col("l.size") - F.col("l.before")) >= overlap_needed
+        ordered = F.struct("s.size", "s.rep") < F.struct("l.size", "l.rep")
+        same = (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.class") == F.col("l.class"))
+        met = s.join(l, same & (F.col("s.grp") != F.col("l.grp")) & ordered & possible)
+        return met.select(F.least("s.rep", "l.rep").alias("a"), F.greatest("s.rep", "l.rep").alias("b"))
+
+    return meet(shorter.where("outside"), longer).union(meet(shorter.where("not outside"), longer.where("outside"))).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -220,62 +286,48 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
             size = np.bincount(owner, weights, minlength=len(texts)).astype(np.int64)
             ends = np.concatenate([[0], np.cumsum(np.where(size > 0, BANDS, 0))]).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[size > 0].ravel()))
-            sketch = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * SKETCH_WORDS, pa.array(sketches(signature).ravel()))
-            columns = {"id": batch["id"], "digest": batch["digest"], "size": pa.array(size), "bands": bands, "sketch": sketch}
-            yield pa.RecordBatch.from_pydict(columns)
+            yield pa.RecordBatch.from_pydict({"id": batch["id"], "digest": batch["digest"], "size": pa.array(size), "bands": bands})
 
     signed = (
         plain.withColumn("digest", F.unhex(F.md5("text")))
-        .mapInArrow(sign, "id bigint, digest binary, size bigint, bands array<bigint>, sketch array<bigint>")
+        .mapInArrow(sign, "id bigint, digest binary, size bigint, bands array<bigint>")
         .transform(saved)
     )
     worded = signed.where("size > 0")
-    copies = worded.groupBy("digest").agg(
-        F.min("id").alias("rep"), F.count("*").alias("n_copies"), *(F.first(c).alias(c) for c in ("size", "bands", "sketch"))
-    ).transform(saved)
-
-    entries = copies.select("rep", "size", F.explode("bands").alias("bucket"))
-    order = F.struct(F.xxhash64("bucket", "rep").alias("draw"), F.col("rep").alias("id"))
-    leaders = entries.groupBy("bucket").agg(F.min(order)["id"].alias("leader"), F.count("*").alias("members")).where("members > 1")
-    members = entries.join(leaders.drop("members"), "bucket").transform(saved)
+    copies = worded.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("n_copies"), F.first("bands").alias("bands")).transform(saved)
+
+    # A text at the heart of a group shares its buckets with most others, so it leads them.
+    entries = copies.select("rep", F.explode("bands").alias("bucket"))
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    shared = entries.join(crowds, "bucket").transform(saved)
+    central = shared.groupBy("rep").agg(F.sum("members").alias("met"))
+    leaders = shared.join(central, "rep").groupBy("bucket").agg(F.max(F.struct("met", F.xxhash64("rep").alias("draw"), "rep"))["rep"].alias("leader"))
+    members = shared.join(leaders, "bucket").withColumn("shares", F.ceil(F.col("members") / SHARE_PAIRS).cast("int")).transform(saved)
     compared = (
         members.where("rep <> leader")
-        .select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b"))
-        .distinct()
+        .groupBy(F.col("leader").alias("a"), F.col("rep").alias("b"))
+        .agg(F.max("shares").alias("shares"))
+        .select("a", F.pmod(F.xxhash64("b"), "shares").cast("int").alias("share"), "b")
         .transform(saved)
     )
-    links = _verified(compared, plain, threshold).transform(saved)
+    shares = members.groupBy(F.col("leader").alias("id")).agg(F.max("shares").alias("shares"))
+    links = _verified(compared, plain, threshold, shares).transform(saved)
     groups = connected_components(links)
 
     # Buckets that still hold several groups: compare all that is outside the largest group.
-    placed = (
-        members.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("bucket", "rep", "size", F.coalesce("component_id", "rep").alias("grp"))
+    sizes = groups.groupBy("component_id").agg(F.count("*").alias("n"))
+    named = groups.join(sizes, "component_id").select(F.col("node").alias("rep"), F.struct("n", F.col("component_id").alias("id")).alias("grp"))
+    single = F.struct(F.lit(1).cast("bigint").alias("n"), F.col("rep").alias("id"))
+    placed = members.join(named, "rep", "left").select("bucket", "rep", F.coalesce("grp", single).alias("grp")).transform(saved)
+    mixed = placed.groupBy("bucket").agg(F.max("grp").alias("main"), F.min("grp").alias("least")).where("main <> least")
+    unsettled = (
+        placed.join(mixed, "bucket")
+        .groupBy("rep", F.col("grp.id").alias("grp"))
+        .agg(F.max(F.col("grp") != F.col("main")).alias("outside"))
         .transform(saved)
     )
-    by_group = placed.groupBy("bucket", "grp").agg(F.count("*").alias("n"))
-    mixed = (
-        by_group.groupBy("bucket")
-        .agg(F.max(F.struct("n", "grp"))["grp"].alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .select("bucket", "main")
-    )
-    open_rows = placed.join(mixed, "bucket").join(copies.select("rep", "sketch"), "rep").transform(saved)
-    outside = open_rows.where("grp <> main").select(
-        "bucket", F.col("rep").alias("x"), F.col("size").alias("x_size"), F.col("grp").alias("x_grp"), F.col("sketch").alias("x_sketch")
-    )
-    # Sizes bound the similarity; registers that differ estimate it, and four standard errors are allowed for.
-    sized = F.least("size", "x_size") >= threshold * F.greatest("size", "x_size")
-    differing = sum((F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("x_sketch")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
-    changed = REGISTERS * (1 - threshold)
-    apart = (F.col("x_grp") != F.col("grp")) & sized & (differing <= 2 * changed + 4 * (changed + 4 * changed * threshold) ** 0.5)
-    rest = (
-        outside.join(open_rows, "bucket")
-        .where(apart & ((F.col("grp") == F.col("main")) | (F.col("x") < F.col("rep"))))
-        .select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b"))
-        .distinct()
-        .join(compared, ["a", "b"], "left_anti")
-    )
+    done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = similar_candidates(unsettled, plain, threshold).join(done, ["a", "b"], "left_anti").withColumn("share", F.lit(0))
     links = links.union(_verified(rest, plain, threshold)).transform(saved)
     classes = connected_components(links).withColumnRenamed("node", "rep")
     named = copies.join(classes, "rep", "left").select("digest", "n_copies", F.coalesce("component_id", "rep").alias("class_id"))
