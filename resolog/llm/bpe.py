@@ -98,18 +98,21 @@ def compile_merges(vocab: dict[str, int], merges: list[tuple[str, str]], special
         state[t] = arc[t] = 0
     # Row 0 is also the start state; the extra user keeps merges from changing it.
     row_users, col_users = [len(single) + 1], [len(single)]
-    table = np.ones((1, 1), dtype=bool)
+    # One row of bits per state, packed by eights: the whole table is needed at once.
+    table = np.full((1, 1), 0x80, dtype=np.uint8)
 
     def grown(need_rows: int, need_cols: int) -> np.ndarray:
-        if need_rows <= table.shape[0] and need_cols <= table.shape[1]:
+        width = -(-need_cols // 8)
+        if need_rows <= table.shape[0] and width <= table.shape[1]:
             return table
-        larger = np.zeros((max(need_rows * 5 // 4, table.shape[0]), max(need_cols * 5 // 4, table.shape[1])), dtype=bool)
+        grow_rows, grow_width = need_rows > table.shape[0], width > table.shape[1]
+        larger = np.zeros((need_rows * 5 // 4 if grow_rows else table.shape[0], width * 5 // 4 if grow_width else table.shape[1]), dtype=np.uint8)
         larger[: table.shape[0], : table.shape[1]] = table
         return larger
 
     for left, right in merges:
         a, b, c = vocab[left], vocab[right], vocab[left + right]
-        if state[a] < 0 or arc[b] < 0 or not table[state[a], arc[b]]:
+        if state[a] < 0 or arc[b] < 0 or not table[state[a], arc[b] >> 3] & 128 >> (arc[b] & 7):
             continue  # an earlier merge already rules this pair out
         state[c] = state[b]
         row_users[state[b]] += 1
@@ -121,13 +124,15 @@ def compile_merges(vocab: dict[str, int], merges: list[tuple[str, str]], special
             row_users.append(1)
         if col_users[arc[b]] > 1:
             col_users[arc[b]] -= 1
-            table[:, len(col_users)] = table[:, arc[b]]
-            arc[b] = len(col_users)
+            new = len(col_users)
+            allowed = table[:, arc[b] >> 3] & (128 >> (arc[b] & 7)) != 0
+            table[allowed, new >> 3] |= 128 >> (new & 7)
+            arc[b] = new
             col_users.append(1)
-        table[state[a], arc[b]] = False
+        table[state[a], arc[b] >> 3] &= 255 - (128 >> (arc[b] & 7))
         arc[c] = arc[a]
         col_users[arc[a]] += 1
-    packed = np.packbits(table[: len(row_users), : len(col_users)], axis=1)
+    packed = table[: len(row_users), : -(-len(col_users) // 8)]
     labels = [b""] * size
     for t, i in vocab.items():
         labels[i] = spelled.get(t, t.encode())

@@ -223,7 +223,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 20, seed: int = 7) ->
 def training_rows(docs: DataFrame, per_language: int, longest: int, text_col: str, lang_col: str, id_col: str) -> list:
     """About ``per_language`` labelled texts of each language, chosen by a hash of their id."""
     usable = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) <= longest) & (F.length(text_col) > 0))
-    sizes = usable.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(64).collect()
+    sizes = usable.groupBy(lang_col).count().orderBy(lang_col).collect()
     share = F.lit(0.0)
     for row in sizes:
         share = F.when(F.col(lang_col) == row[0], min(1.0, per_language / row[1])).otherwise(share)

@@ -9,6 +9,9 @@ follows a seeded hash of their id.
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +19,6 @@ from pyspark.sql import functions as F
 from resolog.llm.storage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Largest gap, in words, that the dynamic programme works on.
-TABLE_WORDS = 1 << 16
 #: Low bits of a draw that its slice leaves out: 1,024 slices.
 SLICE_BITS = 54
 
@@ -46,44 +47,50 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: i
     return settled.select("source", "source_size", target.alias("target"))
 
 
-def fit_counts(lengths: list[int], counts: list[int], budget: int) -> list[int]:
-    """How many documents of each length to take so that their words come nearest to ``budget`` from below."""
+def fit_counts(lengths: list[int], counts: list[int], budget: int, seed: int = 0) -> list[int]:
+    """How many documents of each length to take so that their words come nearest to ``budget`` from below.
+
+    ``lengths`` ascend. A proportional share of all documents is dealt along the
+    lengths, so that a length held by one document has the same chance as others;
+    ``seed`` decides where the dealing starts. It stays below the budget by at most
+    twice the longest length, and the dynamic programme fills that gap.
+    """
     total = sum(n * c for n, c in zip(lengths, counts, strict=True))
     if budget >= total:
         return list(counts)
-    taken = [c * budget // total for c in counts]
+    share, dealt, taken = max(0, budget - max(lengths)), random.Random(seed).randrange(total), []
+    for count in counts:
+        taken.append((dealt + count * share) // total)
+        dealt = (dealt + count * share) % total
     gap = budget - sum(n * c for n, c in zip(lengths, taken, strict=True))
-    order = sorted((i for i in range(len(lengths)) if lengths[i] > 0), key=lambda i: -lengths[i])
-    for i in order:
-        if gap <= TABLE_WORDS:
-            break
-        more = min(counts[i] - taken[i], gap // lengths[i])
-        taken[i] += more
-        gap -= more * lengths[i]
-    if gap <= 0 or gap > TABLE_WORDS:
-        return taken
-    # Bit s of a table entry: sum s can be reached with the packets seen so far.
-    full, reached, steps = (1 << (gap + 1)) - 1, 1, []
+    # For every sum, the packet of equal documents that reached it first.
+    first, packets = np.full(gap + 1, -1, np.int32), []
+    reached = np.zeros(gap + 1, bool)
+    reached[0] = True
+    order = [i for i in range(len(lengths)) if 0 < lengths[i] <= gap and taken[i] < counts[i]]
+    random.Random(seed).shuffle(order)
     for i in order:
         spare, packet = min(counts[i] - taken[i], gap // lengths[i]), 1
-        while spare > 0 and not reached >> gap & 1:
+        while spare > 0 and not reached[gap]:
             packet = min(packet, spare)
-            steps.append((reached, i, packet))
-            reached |= reached << packet * lengths[i] & full
+            words = packet * lengths[i]
+            new = np.flatnonzero(reached[: gap + 1 - words] & ~reached[words:]) + words
+            reached[new], first[new] = True, len(packets)
+            packets.append((i, packet))
             spare, packet = spare - packet, packet * 2
-        if reached >> gap & 1:
+        if reached[gap]:
             break
-    at = reached.bit_length() - 1
-    for earlier, i, packet in reversed(steps):
-        if not earlier >> at & 1:
-            taken[i] += packet
-            at -= packet * lengths[i]
+    at = int(np.flatnonzero(reached)[-1])
+    while at:
+        i, packet = packets[first[at]]
+        taken[i] += packet
+        at -= packet * lengths[i]
     return taken
 
 
-def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(seed: int, rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("size")
-    taken = fit_counts(rows["size"].tolist(), rows["n"].tolist(), int(rows["rest"].iloc[0]))
+    taken = fit_counts(rows["size"].tolist(), rows["n"].tolist(), int(rows["rest"].iloc[0]), seed)
     return rows.assign(picks=taken)[["source", "size", "picks"]]
 
 
@@ -118,7 +125,7 @@ def mix_sources(
         lengths.join(budgets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         .select("source", "size", "n", "rest")
         .groupBy("source")
-        .applyInPandas(_fit_source, "source string, size bigint, picks bigint")
+        .applyInPandas(lambda rows: _fit_source(seed, rows), "source string, size bigint, picks bigint")
         .transform(saved)
     )
     last = _last_draws(keyed, fitted.where("picks > 0 and size > 0")).transform(saved)
