@@ -9,6 +9,7 @@ follows a seeded hash of their id.
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -50,15 +51,27 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: i
 def fit_counts(lengths: list[int], counts: list[int], budget: int, seed: int = 0) -> list[int]:
     """How many documents of each length to take so that their words come nearest to ``budget`` from below.
 
-    ``lengths`` ascend. A proportional share of all documents is dealt along the
-    lengths, so that a length held by one document has the same chance as others;
-    ``seed`` decides where the dealing starts. It stays below the budget by at most
-    twice the longest length, and the dynamic programme fills that gap.
+    A proportional share of all documents is dealt along the ascending ``lengths``,
+    so that a length held by one document has the same chance as others; ``seed``
+    decides where the dealing starts. It stops short of the budget by at most
+    twice the longest length, and the dynamic programme fills that gap. If no sum
+    fits exactly, the gap is widened up to 64 times to find a better one.
     """
     total = sum(n * c for n, c in zip(lengths, counts, strict=True))
     if budget >= total:
         return list(counts)
-    share, dealt, taken = max(0, budget - max(lengths)), random.Random(seed).randrange(total), []
+    unreachable = budget % math.gcd(*lengths)
+    for turn in range(4):
+        share = max(0, budget - max(lengths) * 4**turn)
+        taken = _fill_gap(lengths, counts, budget, share, total, seed)
+        if not share or sum(n * t for n, t in zip(lengths, taken, strict=True)) == budget - unreachable:
+            break
+    return taken
+
+
+def _fill_gap(lengths: list[int], counts: list[int], budget: int, share: int, total: int, seed: int) -> list[int]:
+    """Deal out ``share`` of the ``total`` words in proportion, then fit documents into the rest of the budget."""
+    dealt, taken = random.Random(seed).randrange(total), []
     for count in counts:
         taken.append((dealt + count * share) // total)
         dealt = (dealt + count * share) % total

@@ -13,6 +13,7 @@ import datetime
 import hashlib
 import hmac
 import re
+from bisect import bisect
 from collections.abc import Callable, Iterator
 from math import isqrt
 
@@ -125,15 +126,22 @@ def _date(m: re.Match, key: bytes, undo: bool) -> str | None:
         mo, d = d, mo
     if not (1900 <= y < 2100 and 1 <= mo <= 12 and 1 <= d <= calendar.monthrange(y, mo)[1]):
         return None
-    # Dates with the month first and a day above 12 stay recognisable as such.
-    keep = (lambda x: x.day > 12) if swapped else (lambda x: True)
+    month_text, day_text = (parts[2], parts[4]) if year_first else (parts[0], parts[2]) if swapped else (parts[2], parts[0])
+    short = 1 in (len(month_text), len(day_text))
+
+    def alike(x: datetime.date) -> bool:
+        """Whether ``x`` is written, and read back, in the form of this date."""
+        if swapped and x.day <= 12:
+            return False
+        return not short or ((x.month < 10) == (mo < 10) and (x.day < 10) == (d < 10))
+
     at = datetime.date(y, mo, d).toordinal() - FIRST_DAY
     while True:
         at = permute(at, DAYS, key, "date", undo)
         new = datetime.date.fromordinal(FIRST_DAY + at)
-        if keep(new):
+        if alike(new):
             break
-    pair = (f"{new.month:02d}", f"{new.day:02d}")
+    pair = (f"{new.month:0{len(month_text)}d}", f"{new.day:0{len(day_text)}d}")
     middle = pair if year_first or swapped else pair[::-1]
     out = [f"{new.year:04d}", *middle] if year_first else [*middle, f"{new.year:04d}"]
     return parts[1].join(out)
@@ -169,12 +177,12 @@ def _mailbox(m: re.Match, key: bytes, undo: bool) -> str | None:
 #: Kinds of values in the order in which they claim text: name, pattern, pseudonym.
 KINDS: list[tuple[str, str, Callable[[re.Match, bytes, bool], str | None]]] = [
     ("code", r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])", _code),
-    ("date", r"(?<![\d./-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\d/-]|\.\d)", _date),
+    ("date", r"(?<![\d./-])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?![\d/-]|\.\d)", _date),
     ("address", r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)", _address),
     ("social", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
     ("phone", r"(?<![\w+])(?:\+(?P<country>\d{1,3})[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)", _phone),
     ("phone", r"(?<![\w+])\+(?P<country>\d{1,3})(?:[ .-]?\d{2,4}){3,5}(?!\d)", _phone),
-    ("account", r"(?<![\w.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?![\d])", _account),
+    ("account", r"(?<![\w.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})(?![\d])", _account),
     ("phone", r"(?<![\w.-])(?P<country>)\d{3}([ .-])\d{3}\2\d{4}(?![\d-])", _phone),
 ]
 MAILBOX = re.compile(r"(?<![\w.+-])(?P<name>[\w.+-]{1,64})(?P<host>@[\w-]+(?:\.[\w-]+)+)", re.ASCII)
@@ -203,12 +211,13 @@ class Pseudonymizer:
         """The text with pseudonyms, and how many values it replaced."""
         if "@" not in text and not ANY_NUMBER.search(text):
             return text, 0
-        claimed: list[tuple[int, int, str]] = []
+        claimed: list[tuple[int, int, str]] = []  # in text order
         for start, end, new in self._spans(text):
-            if all(end <= a or start >= b for a, b, _ in claimed):
-                claimed.append((start, end, new))
+            place = bisect(claimed, (start,))
+            if (not place or claimed[place - 1][1] <= start) and (place == len(claimed) or end <= claimed[place][0]):
+                claimed.insert(place, (start, end, new))
         out, at = [], 0
-        for start, end, new in sorted(claimed):
+        for start, end, new in claimed:
             out += [text[at:start], new]
             at = end
         return "".join(out) + text[at:], len(claimed)
@@ -219,7 +228,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", undo: bool =
 
     Covered are card and account numbers of 13 to 19 digits (valid check digits
     stay valid), phone numbers, IPv4 addresses, social security numbers, dates
-    from 1900 to 2099, hexadecimal keys of 32 to 64 digits, and the names of mail
+    from 1900 to 2099 (with or without leading zeros), hexadecimal keys of 32 to 64 digits, and the names of mail
     addresses. What fails validation (30 February, an octet of 300) stays. Null
     texts stay null, texts without such values stay as they are, and repeated
     rows get equal results. An input column named ``n_replaced`` is replaced.

@@ -1,9 +1,9 @@
 """Global shuffle of a corpus into shards in two passes.
 
-The first pass scatters records into buckets by seeded hashes of their id; the
-number of buckets follows the corpus size, so that one bucket fits in memory. The
-second pass shuffles each bucket (Fisher-Yates) and numbers its records, after
-those of the shard's earlier buckets.
+The first pass scatters records into buckets by seeded hashes; the number of
+buckets follows the corpus size, so that one bucket fits in memory, and each has a
+partition to itself on average. The second pass shuffles each bucket
+(Fisher-Yates) and numbers its records, after those of the shard's earlier buckets.
 """
 
 from __future__ import annotations
@@ -36,8 +36,11 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (position in the shard, gapless from 0) to every row.
 
-    Id, seed and shard count alone decide the shard. The order inside is random;
-    rows with equal or null ids share a shard and keep their own slots. Columns
+    Id, seed and shard count alone decide the shard. The order inside is random,
+    but the same rows and seed give the same slots, however the input is dealt.
+    Rows with equal or null ids share a shard and keep their own slots; only rows
+    equal in all columns share a bucket. Each bucket costs a task, so corpora of
+    many terabytes take a larger ``bucket_bytes``. Columns
     must have types that Spark can order (no maps). Input columns named
     ``shard`` or ``slot`` are replaced. An empty table gives an empty result.
     """
@@ -46,7 +49,7 @@ def shuffle_into_shards(
     buckets = max(1, -(-total // (shards * bucket_bytes)))
     keys = {
         "_shard": shard_of(F.col(id_col), shards, seed),
-        "_bucket": F.pmod(F.xxhash64(F.lit(f"bucket {seed}"), id_col), F.lit(buckets)),
+        "_bucket": F.pmod(F.xxhash64(F.lit(f"bucket {seed}"), *kept), F.lit(buckets)),
     }
     placed = docs.select(*kept).withColumns(keys)
     earlier = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -56,12 +59,15 @@ def shuffle_into_shards(
         .select("_shard", "_bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_offset"))
     )
     record = F.struct(F.col(id_col).alias("id"), F.struct(*kept).alias("row"))
-    shuffled = F.shuffle(F.array_sort(F.collect_list(record)), seed)
+    # The seeded shuffle also draws on the partition's number and the rows before, so both are fixed.
     return (
         placed.join(offsets, ["_shard", "_bucket"])
+        .repartition(shards * buckets, "_shard", "_bucket")
         .groupBy("_shard", "_bucket", "_offset")
-        .agg(shuffled.alias("records"))
-        .select("_shard", "_offset", F.posexplode("records").alias("_at", "_record"))
+        .agg(F.array_sort(F.collect_list(record)).alias("_records"))
+        .sortWithinPartitions("_shard", "_bucket")
+        .select("_shard", "_offset", F.shuffle("_records", seed).alias("_records"))
+        .select("_shard", "_offset", F.posexplode("_records").alias("_at", "_record"))
         .select("_record.row.*", F.col("_shard").alias("shard"), (F.col("_offset") + F.col("_at")).alias("slot"))
     )
 

@@ -71,6 +71,14 @@ def test_knapsack_reaches_the_best_sum(budget):
     assert sum(n * t for n, t in zip(lengths, taken, strict=True)) == max(s for s in sums if s <= budget)
 
 
+def test_budgets_beyond_short_texts_and_no_length_left_out():
+    assert fit_counts([100_000, 100_001, 101_000], [1, 1, 1], 200_001) == [1, 1, 0]
+    lengths = list(range(1, 4_001))
+    taken = fit_counts(lengths, [1] * 4_000, sum(lengths) // 3, seed=2)
+    assert sum(n * t for n, t in zip(lengths, taken, strict=True)) == sum(lengths) // 3
+    assert all(300 <= sum(taken[k : k + 1_000]) <= 370 for k in range(0, 4_000, 1_000))
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(["w"] * rng.randint(1, 40)), ["a", "b", "c", None][i % 4], 7) for i in range(400)] + [(900, None, "a", 7), (901, "", "z", 7)]
@@ -99,6 +107,25 @@ def test_shards_are_gapless_and_grow_into_the_new_one(spark):
     assert shuffle_into_shards(docs.limit(0), 6).count() == 0
 
 
+def test_slots_do_not_depend_on_how_rows_arrive(spark):
+    docs = spark.createDataFrame([(i if i % 5 else None, f"text {i}") for i in range(600)], "doc_id bigint, text string")
+    first, second = (sorted(map(tuple, shuffle_into_shards(d, 4, bucket_bytes=900).collect()), key=str) for d in (docs, docs.repartition(13, "text")))
+    assert first == second
+
+
+def test_dates_without_zeros_and_cards_in_three_groups():
+    # Made-up values in forms that people write by hand.
+    values = ["7/4/1987", "1999-3-12", "2/28/2021", "17.4.1987", "3782 822463 10005"]
+    hide, show = Pseudonymizer("key"), Pseudonymizer("key", undo=True)
+    for value in values:
+        new, count = hide.apply(f"on {value} then")
+        assert count == 1 and value not in new and len(new) == len(value) + 8
+        assert show.apply(new)[0] == f"on {value} then"
+    many = " ".join(values * 3_000)
+    hidden, count = hide.apply(many)
+    assert count == len(values) * 3_000 and show.apply(hidden)[0] == many
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     assert sorted(permute(i, 997, b"k", "t") for i in range(997)) == list(range(997))
     # None of these values belongs to anyone.

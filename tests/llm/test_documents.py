@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from resolog.llm.bpe import encode_texts
 from resolog.llm.language_id import LanguageModel, _chain, identify_languages, marginals
-from resolog.llm.minhash_neardup import near_duplicate_classes, shingle_weights, signatures
+from resolog.llm.minhash_neardup import near_duplicate_classes, overlap, shingle_weights, signatures
 from resolog.llm.quality_rules import judge_quality
 from resolog.llm.token_counts import count_tokens, read_cache
 from resolog.session import fresh_dir
@@ -54,6 +54,27 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_scattered_copies_of_one_text_match_all_pairs(spark):
+    # Copies of one invented text with up to eight changed words: most pairs lie around the threshold.
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(90)]
+    texts = []
+    for i in range(150):
+        copy = list(words[: rng.choice([90, 90, 90, 80, 70])])
+        for _ in range(rng.randint(0, 8)):
+            copy[rng.randrange(len(copy))] = rng.choice(["oak", "elm", f"x{i}"])
+        texts.append(" ".join(copy))
+    names = {i: i for i in range(len(texts))}
+    data = [t.encode() for t in texts]
+    for a in range(len(texts)):
+        near = overlap([data[a]] * len(data), data) >= 0.8
+        joined = {names[b] for b in range(len(texts)) if near[b]}
+        names = {i: min(joined) if n in joined else n for i, n in names.items()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == names
+    assert 1 < len(set(names.values())) < len(texts)
+
+
 def test_registers_agree_as_often_as_the_weighted_similarity():
     texts = [b"a b c d e " * 9 + b"f g h i j k l m n o p q", b"a b c d e " * 4 + b"f g h i j k l m n o p q"]
     owner, hashes, weights = shingle_weights(texts)
