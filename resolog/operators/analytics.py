@@ -97,10 +97,20 @@ def domain_counts_all_periods(res: DataFrame) -> DataFrame:
 
 
 def distinct_dois_by_month(res: DataFrame) -> DataFrame:
-    """``period, resolutions, dois, domains, full_domains, domain_names`` per month (exact)."""
-    agg = RP.with_bucket(res, "month").groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("resolutions"),
-        F.countDistinct("doi").alias("dois"),
+    """``period, resolutions, dois, domains, full_domains, domain_names`` per month (exact).
+
+    One pass counts rows by month and DOI and by month and domain columns; the
+    distinct counts then read these much smaller groups.
+    """
+    month, doi, hosts = F.col("_bucket"), F.col("doi"), [F.col(c) for c in ("domain", "full_domain", "domain_name")]
+    groups = (
+        RP.with_bucket(res, "month")
+        .groupingSets([[month, doi], [month, *hosts]], month, doi, *hosts)
+        .agg(F.count(F.lit(1)).alias("count"), F.grouping("doi").alias("_by_host"))
+    )
+    agg = groups.groupBy("_bucket").agg(
+        F.sum(F.when(F.col("_by_host") == 0, F.col("count"))).alias("resolutions"),
+        F.count_if(F.col("_by_host") == 0).alias("dois"),
         F.countDistinct("domain").alias("domains"),
         F.countDistinct("full_domain").alias("full_domains"),
         F.countDistinct("domain_name").alias("domain_names"),

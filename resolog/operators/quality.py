@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resolog.operators.parse import annotate_lines, reject_reason
-from resolog.sources.logs import access_lines, file_month, is_access_file
+from resolog.session import written
+from resolog.sources.logs import access_lines, file_month, is_access_file, window_lines
 
 
 def rejected_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -62,8 +63,15 @@ def spilled_rows_by_file(lines: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def repeated_lines_by_file(lines: DataFrame) -> DataFrame:
-    """``log_file, value, copies`` for lines written two or more times in one file."""
-    counted = lines.groupBy("log_file", "value").agg(F.count(F.lit(1)).alias("copies"))
+    """``log_file, value, copies`` for lines written two or more times in one file.
+
+    Most lines occur once. Hashes are counted first, and only lines whose hash
+    occurs again are compared as text.
+    """
+    look = F.xxhash64("log_file", "value").alias("_look")
+    again = written(lines.groupBy(look).count().where("count >= 2").select("_look"), "repeated-hashes")
+    suspects = lines.select("log_file", "value", look).join(again, "_look", "left_semi")
+    counted = suspects.groupBy("log_file", "value").agg(F.count(F.lit(1)).alias("copies"))
     return counted.filter(F.col("copies") >= 2)
 
 
@@ -76,8 +84,7 @@ def strict_run_check(lines: DataFrame, files: DataFrame, first_month: _dt.date,
     span = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("interval 1 month"))
     months = files.sparkSession.range(1).select(F.explode(span).alias("month"))
     listed = files.groupBy(file_month(F.col("file_name")).alias("month")).agg(F.count(F.lit(1)).alias("files"))
-    dated = lines.where(file_month(F.col("log_file")).isNotNull())
-    bad = annotate_lines(dated).where(F.col("layout_ok") & F.col("epoch_ms").isNull()).groupBy("log_file").count()
+    bad = annotate_lines(window_lines(lines, first_month, last_month)).where(F.col("layout_ok") & F.col("epoch_ms").isNull()).groupBy("log_file").count()
     own = file_month(F.col("log_file"))
     read_by = F.explode(F.array(*(F.add_months(own, k) for k in (-1, 0, 1))))
     unreadable = (

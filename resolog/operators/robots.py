@@ -8,9 +8,8 @@ spreads its requests stays in.
 
 Flagged ``(client, hour)`` pairs come from a partially aggregated count, so a
 single client holding a third of all rows is reduced inside each map task.
-The flagged set is broadcast only when its counted size is below a limit;
-otherwise the exclusion is a shuffled anti-join, where adaptive execution
-splits a skewed key.
+Domain counts are taken per client and hour first, so the log is parsed once and
+robots are removed from the counts.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resolog.operators import reports as RP
+from resolog.session import written
 
 MAX_PER_HOUR = 100
 
@@ -42,4 +42,7 @@ def exclude_robots(res: DataFrame, max_per_hour: int = MAX_PER_HOUR) -> DataFram
 
 def human_domain_counts(res: DataFrame, period: str = "month", max_per_hour: int = MAX_PER_HOUR) -> DataFrame:
     """``domain, period, count`` with robot client-hours removed."""
-    return RP.period_counts(exclude_robots(res, max_per_hour), ["domain"], period)
+    counts = written(RP.count_by(RP.with_bucket(with_hour(res), period), "client", "_hour", "domain", "_bucket"), "client-hours")
+    robots = RP.sum_counts(counts, "client", "_hour").where(F.col("count") > max_per_hour).select("client", "_hour")
+    people = RP.sum_counts(counts.join(robots, ["client", "_hour"], "left_anti"), "domain", "_bucket")
+    return people.select("domain", RP.labelled(people, period), "count")

@@ -32,7 +32,7 @@ from resolog.plans import options as OP
 from resolog.plans.monthly import MonthlyReports
 from resolog.plans.queue import run_queue
 from resolog.plans.tasks import ALL_TIME_REPORTS, TASK_ORDER, directories, spec_for
-from resolog.session import fresh_dir
+from resolog.session import fresh_dir, written
 from resolog.sinks import export as EX
 from resolog.sinks.reports import read_report, write_report
 from resolog.sources import logs
@@ -68,20 +68,30 @@ def suffix_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return _suffixes(spark, data_dir)
 
 
+def _parsed(spark: SparkSession, data_dir: str, observation=None) -> DataFrame:
+    return PA.parse_log_lines(logs.access_lines(tables.log_lines(spark, data_dir)), observation)
+
+
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Access-log lines that fit the layout, as ``log_file, time_text, doi, status, referrer``."""
-    return PA.parse_log_lines(logs.access_lines(tables.log_lines(spark, data_dir)))
+    """Access-log lines that fit the layout, as ``log_file, time_text, doi, status, referrer``.
+
+    The lines are written out; how many were read and dropped goes to the log.
+    """
+    observation = Observation("dropped_lines")
+    parsed = written(_parsed(spark, data_dir, observation), "parsed-lines")
+    log.info("lines read %s", observation.get)
+    return parsed
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct timestamp text of the usable lines: ``time_text, epoch_ms, day``."""
-    texts = parse_log_lines(spark, data_dir).select("time_text").distinct()
+    texts = _parsed(spark, data_dir).select("time_text").distinct()
     return PA.parse_timestamps(texts)
 
 
 def classify_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct referrer of the usable lines: ``referrer, class, host``."""
-    refs = parse_log_lines(spark, data_dir).select("referrer").distinct()
+    refs = _parsed(spark, data_dir).select("referrer").distinct()
     out = classify_referrer_column(refs)
     return out.select("referrer", F.col("_cls").alias("class"), F.col("_host").alias("host"))
 
