@@ -222,8 +222,10 @@ def near_duplicate_vectors(
     is the smallest id reachable by links and ``kept`` marks the vector with that
     id. Equal vectors are one to the search and counted in full. Rows with a null
     label, or with a vector that is null, empty, all zero or holds null or
-    non-finite parts, are linked with nothing. Other columns are not read.
-    Vectors of one label must have one length. Centroids are fitted on about
+    non-finite parts, are linked with nothing, and so are vectors of different
+    lengths. Different vectors may share an id. Vectors without an id are linked
+    like others, but never name a group that has an id. Other columns are not
+    read. Centroids are fitted on about
     ``SAMPLE_VECTORS`` vectors; all vectors are indexed and searched.
     """
     spark = embeddings.sparkSession
@@ -231,6 +233,8 @@ def near_duplicate_vectors(
     rows = embeddings.select(
         F.col(id_col).cast("bigint").alias("vec_id"), F.col(label_col).cast("bigint").alias("label"), vector.alias("v")
     ).withColumn("used", F.col("label").isNotNull() & usable(F.col("v")))
+    # Only vectors of one length can be compared, so the length is part of the label.
+    rows = rows.withColumn("label", F.when(F.col("used"), F.concat_ws(":", "label", F.size("v"))))
     # Two independent 64-bit hashes tell vectors apart.
     rows = rows.withColumn("look", F.when(F.col("used"), F.struct(F.xxhash64("v").alias("x"), F.xxhash64(F.lit(1), "v").alias("y"))))
 
@@ -242,10 +246,12 @@ def near_duplicate_vectors(
     distinct = (
         rows.where("used")
         .groupBy("label", "look")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v"))
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("v").alias("v"))
+        .sortWithinPartitions("label", "look")
+        .withColumn("id", F.monotonically_increasing_id())
         .transform(saved)
     )
-    shape = "id bigint, label bigint, copies bigint, v array<double>"
+    shape = "id bigint, label string, copies bigint, v array<double>"
     vectors = distinct.select("id", "label", "copies", "v").mapInPandas(normalise, shape).transform(saved)
     shared = spark.sparkContext.broadcast(_centroids(vectors))
     placed = vectors.mapInPandas(_assigner(shared, least), f"{shape}, cluster int, reach array<int>").transform(saved)
@@ -271,20 +277,23 @@ def near_duplicate_vectors(
         nodes.groupBy(*block).cogroup(asked.groupBy(*block)).applyInPandas(_search_shard(least), "a bigint, b bigint, links bigint").transform(saved)
     )
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
-    groups = connected_components(found).withColumnRenamed("node", "id")
+    members = connected_components(found).select(F.col("node").alias("id"), F.col("component_id").alias("group"))
+    members = members.join(distinct.select("id", "vec_id"), "id").transform(saved)
+    smallest = members.groupBy("group").agg(F.min("vec_id").alias("component_id"))
+    groups = members.join(smallest, "group").select("id", "component_id")
     named = (
-        distinct.select("id", "label", "look", "copies")
+        distinct.select("id", "vec_id", "label", "look", "copies")
         .join(links, "id", "left")
         .join(groups, "id", "left")
         .select(
             F.col("label").alias("of"),
             F.col("look").alias("as"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component_id", "id").alias("component_id"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
         )
     )
     return (
         rows.join(named, (F.col("label") == F.col("of")) & (F.col("look") == F.col("as")), "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )

@@ -35,6 +35,10 @@ def test_vector_links_match_all_pairs(spark):
     near = (sound @ sound.T >= 0.93) & (np.array([r[2] for r in good])[:, None] == np.array([r[2] for r in good]))
     np.fill_diagonal(near, False)
     assert [found[r[0]].n_links for r in good] == near.sum(axis=1).tolist()
+    reach = near | np.eye(len(good), dtype=bool)
+    for _ in range(8):
+        reach = (reach.astype(int) @ reach) > 0
+    assert [found[r[0]].component_id for r in good] == [good[i][0] for i in reach.argmax(axis=1)]
     assert all(found[i].n_links == 0 and found[i].component_id == i for i, *_ in rows if i >= 300)
 
 
@@ -50,6 +54,27 @@ def test_vector_links_cross_cluster_borders(spark):
     assert (links <= near.sum(axis=1)).all() and links.sum() >= 0.98 * near.sum()
 
 
+def test_vectors_with_odd_ids_and_lengths(spark):
+    a, b, c = [1.0, 0.0, 0.0], [0.99, 0.1, 0.0], [0.0, 0.0, 1.0]
+    rows = [(5, a, 1), (5, b, 1), (5, c, 1), (7, [1.0, 0.0], 1), (3, [0.99, 0.1], 1), (None, b, 2), (9, a, 2), (None, c, 2), (None, c, None)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [
+            (5, 1, 5, True),
+            (5, 1, 5, True),
+            (5, 0, 5, True),
+            (7, 1, 3, False),
+            (3, 1, 3, True),
+            (None, 1, 9, False),
+            (9, 1, 9, True),
+            (None, 0, None, True),
+            (None, 0, None, True),
+        ],
+        key=str,
+    )
+    assert near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<double>, label int")).count() == 0
+
+
 def test_range_search_recall():
     rng = np.random.default_rng(6)
     base = unit(np.repeat(rng.normal(size=(40, 16)), 20, axis=0) + rng.normal(size=(800, 16)) * 0.1)
