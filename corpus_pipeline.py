@@ -42,19 +42,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal values in the texts by pseudonyms."""
+    """Replace personal values in the texts by pseudonyms.
+
+    Every row stays, repeated ones too; a null text stays null.
+    """
     return pseudonymize(docs, DEMONSTRATION_KEY).withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their targets."""
+    """Repeat or leave out documents so that sources reach their targets.
+
+    Documents without a word, null texts among them, add nothing to a mix and go.
+    """
     times = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
     repeated = F.explode(F.array_repeat(F.lit(1), times))
     return mix_sources(docs).withColumn("copy", repeated).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with digests of them and of the decoded text."""
+    """Token ids of every text, with digests of them and of the decoded text; a null text has none."""
     return encode_texts(docs).select("doc_id", "lang", "source", "token_ids", *token_digests())
 
 
