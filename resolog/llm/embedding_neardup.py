@@ -1,12 +1,13 @@
-"""Near-duplicate embeddings by range search on a robust-pruned flat graph.
-
-Vectors of one label are split into clusters around sampled centroids. Each
-cluster that fits a task is a shard with its own graph; robust pruning keeps for
-each vector a few neighbours in all directions. Every vector is searched in its own
-cluster and in all others that can hold a vector within the wanted range, so a
-border between clusters hides no link. A search starts at a shard's medoid, walks
-greedily towards the query and, once inside the range, spreads through everything
-it finds there.
+"""Near-duplicate embeddings by range search on robust-pruned graphs of overlapping shards.
+
+Vectors of one label are split into clusters around sampled centroids, and each
+vector lies in its closest few clusters, so that two linked vectors share one even
+if a border runs between them. Each cluster that fits a task is a shard with its
+own graph; robust pruning keeps for each vector a few neighbours in all directions.
+As every vector is itself in the graph, its search starts there and spreads through
+everything it finds within the wanted range. What the shards find is united: a link
+found in several shards counts in the first that both vectors share.
+
 Every shard audits a sample of its searches against a full scan, and searches
 again more widely if they missed too much. Only cosines computed in double
 precision make links.
@@ -25,13 +26,15 @@ from pyspark.sql import functions as F
 from resolog.llm.components import connected_components
 from resolog.llm.storage import saved
 
-#: Vectors in a shard, about; larger clusters are dealt over several shards.
-SHARD_VECTORS = 1_000
+#: Most vectors in a shard, about; larger clusters are searched in pairs of parts.
+SHARD_VECTORS = 2_500
+#: Vectors for which a centroid is the closest, on average, and the number of clusters that a vector lies in.
+HOME_VECTORS, OVERLAP = 300, 5
 #: Centroids over all labels, and vectors sampled to fit them.
-MOST_CENTROIDS, SAMPLE_VECTORS = 2_048, 40_000
+MOST_CENTROIDS, SAMPLE_VECTORS = 4_096, 40_000
 DEGREE, ALPHA = 24, 1.2
 #: Queries that each shard scans in full, those with links that it audits, and the recall below which it searches more widely.
-SCANNED, AUDITED, LEAST_RECALL = 1_024, 64, 0.98
+SCANNED, AUDITED, LEAST_RECALL = 256, 64, 0.98
 
 
 def usable(vector: Column) -> Column:
@@ -50,7 +53,7 @@ def fit_centroids(vectors: np.ndarray, count: int, rounds: int = 6, seed: int =
     rng = np.random.default_rng(seed)
     centroids = vectors[rng.choice(len(vectors), min(count, len(vectors)), replace=False)]
     for _ in range(rounds):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
+        nearest = np.concatenate([(vectors[k : k + 4_096] @ centroids.T).argmax(axis=1) for k in range(0, len(vectors), 4_096)])
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, vectors)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -66,6 +69,7 @@ def prune_graph(vectors: np.ndarray, degree: int = DEGREE, alpha: float = ALPHA)
     """
     n = len(vectors)
     distance = np.sqrt(np.maximum(2 - 2 * vectors @ vectors.T, 0)).astype(np.float32)
+    longer = alpha * distance
     out = np.full((n, degree), -1, dtype=np.int64)
     for start in range(0, n, 256):
         rows = np.arange(start, min(n, start + 256))
@@ -78,18 +82,24 @@ def prune_graph(vectors: np.ndarray, degree: int = DEGREE, alpha: float = ALPHA)
             if not open_rows.any():
                 break
             out[rows[open_rows], k] = pick[open_rows]
-            left[(alpha * distance[pick] <= own) | ~open_rows[:, None]] = np.inf
+            np.copyto(left, np.inf, where=longer[pick] <= own)
             left[np.arange(len(rows)), pick] = np.inf
     return out
 
 
-def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, beam: int) -> np.ndarray:
-    """Mark the vectors within cosine ``least`` of each query that the walk reaches."""
+def range_search(
+    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, beam: int, starts: np.ndarray | None = None
+) -> np.ndarray:
+    """Mark the vectors within cosine ``least`` of each query that the walk reaches.
+
+    Walks start at the medoid, or at one vector for each query (``starts``).
+    """
     n, count = len(vectors), len(queries)
     seen = np.full((count, n), -np.inf)
     done = np.zeros((count, n), dtype=bool)
-    medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-    seen[:, medoid] = queries @ vectors[medoid]
+    if starts is None:
+        starts = np.full(count, (vectors @ vectors.mean(axis=0)).argmax())
+    seen[np.arange(count), starts] = np.einsum("ij,ij->i", queries, vectors[starts])
     width = min(beam, n)
     while True:
         # The best few seen so far are open, and so is everything within range.
@@ -110,62 +120,72 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(float)
 
 
-def _build(rows: pd.DataFrame) -> pd.DataFrame:
-    graph = prune_graph(_matrix(rows["v"]))
-    ids = rows["id"].to_numpy()
-    return pd.DataFrame({"id": ids, "near": [ids[g[g >= 0]] for g in graph]})
-
-
-def _search_shard(least: float):
-    def run(key: tuple, nodes: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if nodes.empty or asked.empty:
-            return pd.DataFrame({"a": [], "b": [], "links": []}).astype("int64")
-        nodes = nodes.sort_values("id").reset_index(drop=True)
-        ids, copies, vectors = nodes["id"].to_numpy(), nodes["copies"].to_numpy(), _matrix(nodes["v"])
-        place = pd.Series(np.arange(len(ids)), index=ids)
-        longest = max(map(len, nodes["near"]))
-        graph = np.full((len(ids), max(1, longest)), -1, dtype=np.int64)
-        for i, near in enumerate(nodes["near"]):
-            graph[i, : len(near)] = place.reindex(near).fillna(-1).to_numpy()
-        query_ids, queries = asked["id"].to_numpy(), _matrix(asked["v"])
-
-        beam = 16
-        audit = np.linspace(0, len(queries) - 1, min(SCANNED, len(queries))).astype(int)
-        truth = (queries[audit] @ vectors.T >= least) & (ids[None, :] != query_ids[audit, None])
-        linked = np.flatnonzero(truth.any(axis=1))[:AUDITED]
-        audit, truth = audit[linked], truth[linked]
-        while beam < len(ids) and (truth & range_search(vectors, graph, queries[audit], least, beam)).sum() < LEAST_RECALL * truth.sum():
-            beam *= 2
-
-        found = np.concatenate(
-            [range_search(vectors, graph, queries[k : k + 256], least, beam) for k in range(0, len(queries), 256)]
-        )
-        found &= ids[None, :] != query_ids[:, None]
-        asked_group, node_group = _groups(found, query_ids, ids)
-        hit = [found.any(axis=1), found.any(axis=0)]
-        return pd.DataFrame(
-            {
-                "a": np.concatenate([query_ids[hit[0]], ids[hit[1]]]),
-                "b": np.concatenate([asked_group[hit[0]], node_group[hit[1]]]),
-                "links": np.concatenate([(found @ copies)[hit[0]], np.zeros(hit[1].sum(), dtype=np.int64)]),
-            }
-        )
+def shard_links(vectors: np.ndarray, least: float) -> np.ndarray:
+    """Mark the pairs of a shard's vectors within cosine ``least`` that searches from each of them find."""
+    n = len(vectors)
+    graph = prune_graph(vectors)
+    search = lambda rows, beam: range_search(vectors, graph, vectors[rows], least, beam, rows)
+
+    audit = np.linspace(0, n - 1, min(SCANNED, n)).astype(int)
+    truth = vectors[audit] @ vectors.T >= least
+    linked = np.flatnonzero(truth.sum(axis=1) > 1)[:AUDITED]
+    audit, truth = audit[linked], truth[linked]
+    beam = 1
+    while len(audit) and (truth & search(audit, beam)).sum() < LEAST_RECALL * truth.sum():
+        if beam >= n:  # vectors too close together for the graph to tell apart
+            found = vectors @ vectors.T >= least
+            np.fill_diagonal(found, False)
+            return found
+        beam *= 4
+
+    found = np.concatenate([search(np.arange(k, min(n, k + 256)), beam) for k in range(0, n, 256)])
+    found |= found.T
+    np.fill_diagonal(found, False)
+    return found
+
+
+def _first_shared(found: np.ndarray, homes: np.ndarray, cluster: int) -> np.ndarray:
+    """Keep the links whose vectors share no cluster numbered below ``cluster``."""
+    kept = np.zeros_like(found)
+    for start in range(0, len(found), 256):
+        a, b = np.nonzero(found[start : start + 256])
+        a += start
+        shared = np.zeros(len(a), dtype=bool)
+        for i in range(homes.shape[1]):
+            shared |= (homes[a, i] >= 0) & (homes[a, i] < cluster) & (homes[a, i, None] == homes[b]).any(axis=1)
+        kept[a[~shared], b[~shared]] = True
+    return kept
+
+
+def _groups(found: np.ndarray) -> np.ndarray:
+    """For each vector the first one that it is connected with, so that one edge per vector can stand for the links."""
+    first = np.arange(len(found))
+    while True:
+        lower = np.minimum(first, np.where(found, first, len(found)).min(axis=1, initial=len(found)))
+        lower = lower[lower]
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _link_shard(least: float):
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        cluster, low, high = key[1:]
+        rows = rows.sort_values("id")
+        ids, part = rows["id"].to_numpy(), rows["part"].to_numpy()
+        found = shard_links(_matrix(rows["v"]), least)
+        if low != high:  # links within one part are found where it is on its own
+            found &= part[:, None] != part
+        homes = np.full((len(rows), OVERLAP), -1)
+        for i, some in enumerate(rows["homes"]):
+            homes[i, : len(some)] = some
+        found = _first_shared(found, homes, cluster)
+        hit = found.any(axis=1)
+        return pd.DataFrame({"a": ids[hit], "b": ids[_groups(found)][hit], "links": (found @ rows["copies"].to_numpy())[hit]})
 
     return run
 
 
-def _groups(found: np.ndarray, query_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Name the groups that the found links form, so that one edge per vector can stand for them."""
-    far = np.iinfo(np.int64).max
-    by_query, by_node = query_ids.astype(np.int64), ids.astype(np.int64)
-    while True:
-        queries = np.minimum(by_query, np.where(found, by_node, far).min(axis=1, initial=far))
-        nodes = np.minimum(by_node, np.where(found, queries[:, None], far).min(axis=0, initial=far))
-        if (queries == by_query).all() and (nodes == by_node).all():
-            return queries, nodes
-        by_query, by_node = queries, nodes
-
-
 def _centroids(vectors: DataFrame) -> dict[int, np.ndarray]:
     """Centroids for labels with more vectors than a shard takes, fitted on a bounded sample."""
     sizes = vectors.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_VECTORS)
@@ -176,38 +196,31 @@ def _centroids(vectors: DataFrame) -> dict[int, np.ndarray]:
     share = min(1.0, SAMPLE_VECTORS / total)
     draw = F.pmod(F.xxhash64(F.lit("centroid sample"), "id"), F.lit(1_000_000)) / 1_000_000
     sample = vectors.where(F.col("label").isin(list(large)) & (draw < share)).select("label", "v").limit(2 * SAMPLE_VECTORS).toPandas()
-    squeeze = min(1.0, MOST_CENTROIDS / (total / SHARD_VECTORS + len(large)))
+    squeeze = min(1.0, MOST_CENTROIDS / (total / HOME_VECTORS + len(large)))
     return {
-        label: fit_centroids(_matrix(rows["v"]), math.ceil(squeeze * large[label] / SHARD_VECTORS))
+        label: fit_centroids(_matrix(rows["v"]), math.ceil(squeeze * large[label] / HOME_VECTORS))
         for label, rows in sample.groupby("label")
     }
 
 
-def reachable(vectors: np.ndarray, centroids: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The closest centroid of each vector, and which clusters can hold a vector within cosine ``least`` of it.
-
-    Between two clusters lies the plane of equal closeness to both centroids. A
-    vector further from it than the sine of the widest angle has no link beyond it.
-    """
-    closeness = vectors @ centroids.T
-    home = closeness.argmax(axis=1)
-    behind = closeness.max(axis=1, keepdims=True) - closeness
-    apart = np.sqrt(np.maximum((centroids**2).sum(axis=1) + (centroids[home] ** 2).sum(axis=1)[:, None] - 2 * centroids[home] @ centroids.T, 0))
-    return home, (behind <= math.sqrt(max(0.0, 1 - least**2)) * apart + 1e-6) | (least <= 0)
+def closest_clusters(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The ``OVERLAP`` closest centroids of each vector, or all if there are fewer."""
+    closeness = vectors @ (centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)).T
+    count = min(OVERLAP, len(centroids))
+    return np.argpartition(-closeness, count - 1, axis=1)[:, :count]
 
 
-def _assigner(shared, least: float):
+def _assigner(shared):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, rows in batch.groupby("label"):
                 centroids = shared.value.get(label)
                 if centroids is None:
-                    yield rows.assign(cluster=0, reach=[[0]] * len(rows))
+                    yield rows.assign(homes=[[0]] * len(rows))
                     continue
                 for start in range(0, len(rows), 1_024):
                     some = rows.iloc[start : start + 1_024]
-                    home, within = reachable(_matrix(some["v"]), centroids, least)
-                    yield some.assign(cluster=home, reach=[np.flatnonzero(w) for w in within])
+                    yield some.assign(homes=list(closest_clusters(_matrix(some["v"]), centroids)))
 
     return run
 
@@ -254,28 +267,21 @@ def near_duplicate_vectors(
     shape = "id bigint, label string, copies bigint, v array<double>"
     vectors = distinct.select("id", "label", "copies", "v").mapInPandas(normalise, shape).transform(saved)
     shared = spark.sparkContext.broadcast(_centroids(vectors))
-    placed = vectors.mapInPandas(_assigner(shared, least), f"{shape}, cluster int, reach array<int>").transform(saved)
+    placed = vectors.mapInPandas(_assigner(shared), f"{shape}, homes array<int>").transform(saved)
 
-    # A large cluster is searched in blocks: each part of its queries against each part of its vectors.
+    # A cluster too large for one shard is dealt into parts, and each part meets itself and every other.
     cluster = ["label", "cluster"]
-    queries = placed.select("id", "label", F.explode("reach").alias("cluster"))
-    blocks = lambda name: F.ceil(F.count("*") / (2.5 * SHARD_VECTORS)).cast("int").alias(name)
-    parts = placed.groupBy(*cluster).agg(blocks("parts")).join(queries.groupBy(*cluster).agg(blocks("turns")), cluster).transform(saved)
-    deal = lambda salt, count: F.pmod(F.xxhash64(F.lit(salt), "id"), F.col(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    dealt = placed.drop("reach").join(parts, cluster).withColumn("part", deal("node", "parts")).transform(saved)
-    graph = dealt.groupBy(*cluster, "part").applyInPandas(_build, "id bigint, near array<bigint>")
-    nodes = dealt.join(graph, "id").select("id", "copies", "v", "near", *cluster, "part", every("turns").alias("turn"))
-    asked = (
-        placed.select("id", "v", "label", F.explode("reach").alias("cluster"))
+    members = placed.select("id", "label", F.explode("homes").alias("cluster"))
+    count = F.when(F.col("n") <= SHARD_VECTORS, 1).otherwise(F.ceil(F.col("n") / (SHARD_VECTORS / 2))).cast("int")
+    parts = members.groupBy(*cluster).agg(F.count("*").alias("n")).select(*cluster, count.alias("parts")).transform(saved)
+    shards = (
+        placed.select("*", F.explode("homes").alias("cluster"))
         .join(parts, cluster)
-        .select("id", "v", *cluster, deal("query", "turns").alias("turn"), every("parts").alias("part"))
-    )
-    asked = asked.toDF(*asked.columns)  # columns of its own, apart from those of ``nodes``
-    block = [*cluster, "part", "turn"]
-    found = (
-        nodes.groupBy(*block).cogroup(asked.groupBy(*block)).applyInPandas(_search_shard(least), "a bigint, b bigint, links bigint").transform(saved)
+        .withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "id"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("id", "copies", "v", "homes", "part", *cluster, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
+    found = shards.groupBy(*cluster, "low", "high").applyInPandas(_link_shard(least), "a bigint, b bigint, links bigint").transform(saved)
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     members = connected_components(found).select(F.col("node").alias("id"), F.col("component_id").alias("group"))
     members = members.join(distinct.select("id", "vec_id"), "id").transform(saved)

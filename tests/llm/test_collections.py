@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from resolog.llm.components import connected_components
-from resolog.llm.embedding_neardup import near_duplicate_vectors, prune_graph, range_search, unit
+from resolog.llm.embedding_neardup import closest_clusters, near_duplicate_vectors, prune_graph, range_search, shard_links, unit
 from resolog.llm.mixing import fit_counts, mix_sources
 from resolog.llm.pseudonyms import Pseudonymizer, luhn_digit, permute, pseudonymize
 from resolog.llm.quotations import link_quotations
@@ -54,6 +54,27 @@ def test_vector_links_cross_cluster_borders(spark):
     assert (links <= near.sum(axis=1)).all() and links.sum() >= 0.98 * near.sum()
 
 
+def test_linked_vectors_share_one_of_a_few_clusters():
+    rng = np.random.default_rng(11)
+    first = unit(rng.normal(size=(2_000, 64)))
+    second = unit(first + 0.37 * unit(rng.normal(size=first.shape)))
+    for count in (20, 400):
+        centroids = unit(rng.normal(size=(count, 64)))
+        a, b = closest_clusters(first, centroids), closest_clusters(second, centroids)
+        assert a.shape == b.shape == (2_000, 5)  # the work for a vector doesn't grow with the number of clusters
+        assert (a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean() >= 0.98
+
+
+def test_links_of_a_shard_of_near_copies():
+    rng = np.random.default_rng(12)
+    for apart in (0.3, 1e-4, 1e-9):
+        vectors = unit(np.repeat(rng.normal(size=(4, 32)), 60, axis=0) + apart * rng.normal(size=(240, 32)))
+        near = vectors @ vectors.T >= 0.93
+        np.fill_diagonal(near, False)
+        found = shard_links(vectors, 0.93)
+        assert not (found & ~near).any() and found.sum() >= 0.98 * near.sum()
+
+
 def test_vectors_with_odd_ids_and_lengths(spark):
     a, b, c = [1.0, 0.0, 0.0], [0.99, 0.1, 0.0], [0.0, 0.0, 1.0]
     rows = [(5, a, 1), (5, b, 1), (5, c, 1), (7, [1.0, 0.0], 1), (3, [0.99, 0.1], 1), (None, b, 2), (9, a, 2), (None, c, 2), (None, c, None)]
