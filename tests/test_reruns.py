@@ -75,3 +75,16 @@ def test_half_a_ledger_is_not_trusted(spark, small_dir, inputs):
     clean = ResolutionStore(spark, fresh_dir(spark, "store"))
     clean.append_new_files(*inputs[:1], files, inputs[1], first, last)
     assert rows == clean.read().count() > 0
+
+
+def test_a_restarted_run_uses_stored_resolutions(spark, inputs):
+    out, work, month = fresh_dir(spark, "again"), fresh_dir(spark, "work"), parse_month("2013-03")
+    text = lambda path: sorted(r[0] for r in spark.read.text(f"{path}/domain-month").collect())
+    assert run_reports(spark, *inputs, month, month, "month", "status", out, work_dir=work)["dropped"]["lines"] > 0
+    assert run_reports(spark, *inputs, month, month, "month", "domain", out, work_dir=work) == {"written": ["domain-month"], "skipped": [], "dropped": {}}
+    clean, later = fresh_dir(spark, "clean"), parse_month("2013-04")
+    run_reports(spark, *inputs, month, month, "month", "domain", clean)
+    assert text(out) == text(clean) != []
+    # Resolutions of another range are not taken for these.
+    assert run_reports(spark, *inputs, later, later, "month", "domain", out, work_dir=work)["dropped"]["lines"] > 0
+    assert all('"2013-4"' in line for line in text(out))
