@@ -38,6 +38,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 SHARE_PAIRS = 1000
 #: Sizes within this ratio look for partners together.
 CLASS_RATIO = 1.03
+#: Most rows broadcast to find the texts that are compared.
+SIEVE_SLOTS = 1 << 21
 #: Allowance for rounding in bounds, in shingles.
 SLACK = 1e-6
 #: Longest piece of text hashed at once.
@@ -184,6 +186,17 @@ def overlap(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return shared / np.maximum(total - shared, 1)
 
 
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` is among ``ids``.
+
+    Texts are large and most are not wanted, so those whose hashed id no wanted one
+    has are dropped where they are, and only the others are shuffled.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(SIEVE_SLOTS)).alias("slot")
+    likely = texts.select("*", slot).join(F.broadcast(ids.select(slot).distinct()), "slot", "left_semi")
+    return likely.drop("slot").join(ids, "id", "left_semi")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, shares: DataFrame | None = None) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``share``, ``b``) whose texts overlap enough.
 
@@ -303,6 +316,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
     central = shared.groupBy("rep").agg(F.sum("members").alias("met"))
     leaders = shared.join(central, "rep").groupBy("bucket").agg(F.max(F.struct("met", F.xxhash64("rep").alias("draw"), "rep"))["rep"].alias("leader"))
     members = shared.join(leaders, "bucket").withColumn("shares", F.ceil(F.col("members") / SHARE_PAIRS).cast("int")).transform(saved)
+    crowded = texts_of(plain, shared.select(F.col("rep").alias("id")).distinct()).transform(saved)
     compared = (
         members.where("rep <> leader")
         .groupBy(F.col("leader").alias("a"), F.col("rep").alias("b"))
@@ -311,7 +325,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
         .transform(saved)
     )
     shares = members.groupBy(F.col("leader").alias("id")).agg(F.max("shares").alias("shares"))
-    links = _verified(compared, plain, threshold, shares).transform(saved)
+    links = _verified(compared, crowded, threshold, shares).transform(saved)
     groups = connected_components(links)
 
     # Buckets that still hold several groups: compare all that is outside the largest group.
@@ -327,8 +341,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
         .transform(saved)
     )
     done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = similar_candidates(unsettled, plain, threshold).join(done, ["a", "b"], "left_anti").withColumn("share", F.lit(0))
-    links = links.union(_verified(rest, plain, threshold)).transform(saved)
+    rest = similar_candidates(unsettled, crowded, threshold).join(done, ["a", "b"], "left_anti").withColumn("share", F.lit(0))
+    links = links.union(_verified(rest, crowded, threshold)).transform(saved)
     classes = connected_components(links).withColumnRenamed("node", "rep")
     named = copies.join(classes, "rep", "left").select("digest", "n_copies", F.coalesce("component_id", "rep").alias("class_id"))
     found = signed.join(named, "digest", "left")

@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from resolog.llm import minhash_neardup
 from resolog.llm.bpe import encode_texts
 from resolog.llm.language_id import LanguageModel, _chain, identify_languages, marginals
-from resolog.llm.minhash_neardup import near_duplicate_classes, overlap, shingle_weights, signatures
+from resolog.llm.minhash_neardup import near_duplicate_classes, overlap, shingle_weights, signatures, texts_of
 from resolog.llm.quality_rules import judge_quality
 from resolog.llm.token_counts import count_tokens, read_cache
 from resolog.session import fresh_dir
@@ -75,6 +76,14 @@ def test_scattered_copies_of_one_text_match_all_pairs(spark):
     assert 1 < len(set(names.values())) < len(texts)
 
 
+@pytest.mark.parametrize("slots", [1, 1 << 21])
+def test_only_wanted_texts_are_shuffled(spark, monkeypatch, slots):
+    monkeypatch.setattr(minhash_neardup, "SIEVE_SLOTS", slots)
+    texts = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, None), (None, "d"), (-4, "e")], "id bigint, text string")
+    found = texts_of(texts, spark.createDataFrame([(1,), (3,), (-4,), (9,)], "id bigint"))
+    assert sorted(map(tuple, found.collect()), key=str) == [(-4, "e"), (1, "a"), (1, "b"), (3, None)]
+
+
 def test_registers_agree_as_often_as_the_weighted_similarity():
     texts = [b"a b c d e " * 9 + b"f g h i j k l m n o p q", b"a b c d e " * 4 + b"f g h i j k l m n o p q"]
     owner, hashes, weights = shingle_weights(texts)
