@@ -100,7 +100,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([lang])} | {k: pa.array([v], pa.binary()) for k, v in columns.items()})
         held.clear()
 
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", BLOCK_BYTES // 4):
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             if text:
                 held.setdefault(lang, []).append(text)

@@ -6,10 +6,11 @@ import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from resolog.llm import repeated_passages
+from resolog.llm import phrases, repeated_passages
 from resolog.llm.centroids import cluster_vectors
 from resolog.llm.phrases import mine_phrases
 from resolog.llm.repeated_passages import first_difference, merged, remove_repeated_passages
@@ -58,6 +59,14 @@ def plain_removal(texts, length):
         yield bytes(b for j, b in enumerate(text) if j not in gone), len(text), sum(j - 1 not in gone for j in gone)
 
 
+def test_blocks_keep_to_their_size():
+    text = b"one two " * 12_500
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 80, "text": [text] * 80})
+    words = [int(phrases.unpacked(b["counts"][0].as_buffer(), "int64").sum()) for b in phrases._blocks(iter([batch]))]
+    assert sum(words) == 80 * 25_000
+    assert max(words) * 4 <= 1.25 * phrases.BLOCK_BYTES
+
+
 def test_repeated_passages_equal_a_plain_search(spark, monkeypatch):
     for name, size in (("BLOCK_BYTES", 3000), ("PART_BYTES", 5000), ("CHUNK_BYTES", 700)):
         monkeypatch.setattr(repeated_passages, name, size)
