@@ -130,37 +130,38 @@ def signatures(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts
     level = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     low = np.where(level > 0, 2.0 ** (level - 1), 0.0)
     width = np.where(level > 0, low, 1.0)
-    source = mix(hashes[row] ^ mix(level.astype(U)))
     text, weight = owner[row], weights[row].astype(float)
     mass = np.bincount(owner, weights, minlength=texts)
+
+    def following(state: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next point of each process and the time until it arrives."""
+        state = mix(state)
+        return state, -np.log(((state >> U(11)).astype(float) + 0.5) * 2.0**-53) * registers / width
+
+    # Every process waits at its next point, so a later horizon goes on from there.
+    state, time = following(mix(hashes[row] ^ mix(level.astype(U))), width)
     best = np.full(texts * registers, np.inf)
     out = np.zeros(texts * registers, U)
-    slack, waiting = np.log(registers) + 3, mass > 0
-    while waiting.any():
-        # Arrivals later than this are not generated; texts with an open register try again.
-        limit = slack * registers / np.maximum(mass, 1)
-        live = np.flatnonzero(waiting[text])
-        state, time = source[live], np.zeros(len(live))
-        keys, times, marks = [], [], []
+    # A register's mean wait for a point; the last of all fills after about log(registers) waits.
+    wait, waits = registers**2 / np.maximum(mass, 1), np.log(registers)
+    waiting = np.arange(len(row))
+    while len(waiting):
+        horizon = waits * wait
+        live = waiting[time[waiting] <= horizon[text[waiting]]]
         while len(live):
-            state = mix(state)
-            time = time - np.log(((state >> U(11)).astype(float) + 0.5) * 2.0**-53) * registers / width[live]
-            near = time <= limit[text[live]]
-            live, state, time = live[near], state[near], time[near]
-            draw = mix(state ^ U(0x5851F42D4C957F2D))
-            position = low[live] + (draw >> U(40)).astype(float) * 2.0**-24 * width[live]
-            seen = position < weight[live]
-            register = ((draw & U(0xFFFFFFFF)) % U(registers)).astype(np.int64)
-            keys.append((text[live] * registers + register)[seen])
-            times.append(time[seen])
-            marks.append(state[seen])
-        key, time, mark = map(np.concatenate, (keys, times, marks))
-        order = np.lexsort((mark, time, key))
-        key, time, mark = key[order], time[order], mark[order]
-        first = np.flatnonzero(np.diff(key, prepend=-1))
-        best[key[first]], out[key[first]] = time[first], mark[first]
-        waiting &= np.isinf(best.reshape(texts, registers)).any(axis=1)
-        slack *= 2
+            mark, when, span = state[live], time[live], width[live]
+            draw = mix(mark ^ U(0x5851F42D4C957F2D))
+            seen = low[live] + (draw >> U(40)).astype(float) * 2.0**-24 * span < weight[live]
+            key = (text[live] * registers + ((draw & U(0xFFFFFFFF)) % U(registers)).astype(np.int64))[seen]
+            np.minimum.at(best, key, when[seen])
+            first = when[seen] == best[key]
+            out[key[first]] = mark[seen][first]
+            state[live], gap = following(mark, span)
+            time[live] = when + gap
+            live = live[time[live] <= horizon[text[live]]]
+        unfilled = np.isinf(best.reshape(texts, registers)).any(axis=1)
+        waiting = waiting[unfilled[text[waiting]]]
+        waits += 1
     return out.reshape(texts, registers)
 
 

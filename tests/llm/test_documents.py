@@ -94,6 +94,16 @@ def test_registers_agree_as_often_as_the_weighted_similarity():
     assert abs((signed[0] == signed[1]).mean() - both / total) < 0.04
 
 
+def test_signing_draws_few_numbers_per_shingle(monkeypatch):
+    drawn = []
+    mix = minhash_neardup.mix
+    monkeypatch.setattr(minhash_neardup, "mix", lambda x: drawn.append(x.size) or mix(x))
+    owner = np.repeat([0, 2], 5000)
+    signed = signatures(owner, mix(np.arange(10000, dtype=np.uint64)), np.ones(10000, np.int64), 3)
+    assert signed[[0, 2]].all() and not signed[1].any()
+    assert sum(drawn) < 5 * len(owner)
+
+
 def test_tokens_and_round_trip_match_the_library(spark, rows):
     from tokenizers import Tokenizer
 
